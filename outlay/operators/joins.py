@@ -1,0 +1,21 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Lookup sides up to this many rows are shipped whole to every task.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for a broadcast join only after checking that it is small.
+
+    The check reads at most ``max_rows + 1`` rows. A larger side is returned
+    unmarked, so Spark plans a shuffle join (or adaptive execution picks a
+    broadcast from measured sizes) instead of shipping an unbounded table.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
