@@ -25,6 +25,7 @@ from outlay.plans.experiment import (
 )
 from outlay.plans.ingest import read_bronze, ingest_card_feed
 from outlay.plans.nightly import nightly_experiment_refresh
+from outlay.plans.sql_fragments import with_views
 from outlay.sources.sinks import save_table, write_path
 from outlay.sources.workspace import new_workspace
 
@@ -215,3 +216,55 @@ def nightly_experiment_refresh_run(spark: SparkSession, tables: str) -> DataFram
     feed, policy = inputs.card_feed(spark, tables), inputs.policy(spark, tables)
     nightly_experiment_refresh(spark, feed, policy, root, "nightly", stop_after="silver")
     return nightly_experiment_refresh(spark, feed, policy, root, "nightly")
+
+
+# Reference SQL (DuckDB) of the experiment queries that do not depend on the
+# t-test sample size, which SQL cannot state.
+ASSIGN_ARM_SQL = """SELECT transaction_id,
+       CASE WHEN ((('0x' || substr(md5('arm:' || transaction_id), 1, 8))::BIGINT + 0.5)
+                  / 4294967296.0) < 0.5 THEN 'A' ELSE 'B' END AS experiment_group
+FROM card_txns"""
+JOIN_POLICY_SQL = with_views(
+    """SELECT transaction_id, category, experiment_group, amount, cashback_rate, valid_from,
+       valid_to, experiment_name FROM silver""",
+    "silver",
+)
+CASHBACK_AMOUNT_SQL = with_views(
+    "SELECT transaction_id, amount, cashback_rate, cashback_amount FROM silver", "silver"
+)
+SILVER_SQL = with_views("SELECT * FROM silver", "silver")
+WRITTEN_ROW_COUNT_SQL = with_views(
+    "SELECT 'silver_daily_transactions' AS table_name, count(*) AS rows FROM silver", "silver"
+)
+GOLD_SQL = with_views("SELECT * FROM gold ORDER BY category, experiment_group", "gold")
+CASHBACK_SUMMARY_SQL = with_views(
+    """SELECT category, experiment_group, count_transactions, total_cashback, total_spend,
+       round(total_cashback / NULLIF(total_spend, 0), 4) AS effective_cashback_pct
+FROM (SELECT category, experiment_group, sum(transactions) AS count_transactions,
+             sum(total_cashback) AS total_cashback, sum(total_spend) AS total_spend
+      FROM gold WHERE experiment_name IS NOT NULL GROUP BY category, experiment_group)
+ORDER BY category, experiment_group""",
+    "gold",
+)
+EXPERIMENT_VIEWER_SPEND_SQL = with_views(
+    "SELECT category, total_spend FROM gold WHERE experiment_group = 'A'", "gold"
+)
+FILTER_IN_EXPERIMENT_SQL = with_views(
+    "SELECT * FROM gold WHERE experiment_name IS NOT NULL", "gold"
+)
+CATEGORY_BASELINE_SQL = with_views(
+    """SELECT category, round(avg(amount), 2) AS mean_amount,
+       round(stddev_samp(amount), 2) AS std_amount
+FROM silver GROUP BY category""",
+    "silver",
+)
+EFFECT_SIZE_SQL = f"""SELECT category, mean_amount, std_amount, mean_amount * 0.05 AS mde,
+       mean_amount * 0.05 / NULLIF(std_amount, 0) AS effect_size
+FROM ({CATEGORY_BASELINE_SQL})"""
+TXN_NUMBER_SQL = with_views(
+    """SELECT transaction_id, category, experiment_group, date, amount,
+       row_number() OVER (PARTITION BY category, experiment_group
+                          ORDER BY date, transaction_id) AS txn_number
+FROM silver""",
+    "silver",
+)

@@ -18,6 +18,7 @@ from outlay.plans.ledger import (
     read_monthly_charges,
     write_ledger,
 )
+from outlay.plans.sql_fragments import ISO_DATE, with_views
 from outlay.sources.files import latest_delivery_rows
 from outlay.sources.sinks import export_csv
 from outlay.sources.tables import read_source
@@ -217,3 +218,132 @@ def subscription_monthly_run(spark: SparkSession, tables: str) -> DataFrame:
 def latest_csv_scan(spark: SparkSession, tables: str) -> DataFrame:
     """Rows of the delivered subscription CSV file with the greatest name."""
     return latest_delivery_rows(read_source(spark, tables, "subscription_feed"))
+
+
+# Reference SQL (DuckDB) of the ledger and report queries, with the same
+# parameters as the functions above.
+_REPORT_FILTER = (
+    "department IN ('Engineering', 'Sales', 'Finance') "
+    "AND date BETWEEN DATE '2025-02-01' AND DATE '2025-05-31'"
+)
+_LEDGER_COLS = "transaction_id, employee, company, department, category, merchant, amount, date, type"
+
+UNION_LEDGER_SQL = with_views("SELECT * FROM union_rows", "union_rows")
+UPDATE_BY_KEY_SQL = with_views(
+    """SELECT b.transaction_id, b.employee, b.company, b.department,
+       coalesce(f.new_category, b.category) AS category,
+       coalesce(f.new_merchant, b.merchant) AS merchant,
+       coalesce(f.new_amount, b.amount) AS amount, b.date, b.type, b.ingested_at, b.memo
+FROM bronze b LEFT JOIN fixes f ON b.transaction_id = f.transaction_id""",
+    "bronze",
+    "fixes",
+)
+LEDGER_SQL = with_views("SELECT * FROM ledger", "ledger")
+ENRICHED_LEDGER_SQL = with_views("SELECT * FROM enriched", "enriched")
+CALENDAR_FEATURES_SQL = with_views(
+    "SELECT transaction_id, date, day_of_week, is_weekend, month FROM scored", "scored"
+)
+MERCHANT_STATS_SQL = with_views("SELECT * FROM mstats", "mstats")
+AMOUNT_Z_SCORE_SQL = with_views(
+    "SELECT transaction_id, amount, merchant_mean, merchant_std, amount_z_score FROM scored",
+    "scored",
+)
+FLAG_VIOLATIONS_SQL = with_views(
+    "SELECT transaction_id, amount_z_score, is_policy_violation FROM enriched", "enriched"
+)
+POTENTIAL_SAVINGS_SQL = with_views(
+    "SELECT transaction_id, is_policy_violation, potential_savings FROM enriched", "enriched"
+)
+SPEND_REPORT_DETAIL_SQL = with_views(f"SELECT * FROM enriched WHERE {_REPORT_FILTER}", "enriched")
+SPEND_KPIS_SQL = with_views(
+    f"""SELECT coalesce(sum(amount), 0.0) AS total_spend, count(*) AS num_transactions,
+       count(*) FILTER (WHERE is_policy_violation) AS num_violations,
+       coalesce(sum(potential_savings), 0.0) AS total_savings
+FROM enriched WHERE {_REPORT_FILTER}""",
+    "enriched",
+)
+SPEND_OVER_TIME_SQL = with_views(
+    f"""SELECT date, coalesce(sum(amount), 0.0) AS amount FROM enriched
+WHERE {_REPORT_FILTER} GROUP BY date ORDER BY date""",
+    "enriched",
+)
+VIOLATIONS_BY_DEPARTMENT_SQL = with_views(
+    f"""SELECT department, count(*) AS violations FROM enriched
+WHERE {_REPORT_FILTER} AND is_policy_violation AND department IS NOT NULL
+GROUP BY department""",
+    "enriched",
+)
+TOP_MERCHANTS_SQL = with_views(
+    f"""SELECT merchant, coalesce(sum(amount), 0.0) AS amount FROM enriched
+WHERE {_REPORT_FILTER} AND merchant IS NOT NULL
+GROUP BY merchant ORDER BY amount DESC, merchant ASC LIMIT 10""",
+    "enriched",
+)
+DISTINCT_DEPARTMENTS_SQL = with_views(
+    "SELECT DISTINCT department AS value FROM enriched WHERE department IS NOT NULL", "enriched"
+)
+DATE_BOUNDS_SQL = with_views(
+    "SELECT min(date) AS min_date, max(date) AS max_date FROM enriched", "enriched"
+)
+FILTER_MEMBERS_SQL = with_views(
+    "SELECT * FROM ledger WHERE department IN ('Engineering', 'Sales', 'Finance')", "ledger"
+)
+FILTER_DATE_RANGE_SQL = with_views(
+    "SELECT * FROM ledger WHERE date BETWEEN DATE '2025-02-01' AND DATE '2025-05-31'", "ledger"
+)
+FILTER_BY_TYPE_SQL = with_views("SELECT * FROM ledger WHERE type = 'subscription'", "ledger")
+PREVIEW_ROWS_SQL = with_views(
+    f"""SELECT * FROM ledger
+ORDER BY {", ".join(c + " ASC NULLS FIRST" for c in _LEDGER_COLS.split(", "))} LIMIT 5""",
+    "ledger",
+)
+DEPARTMENT_MONTHLY_SPEND_SQL = with_views(
+    """SELECT department, date_trunc('month', date)::DATE AS month_start, type,
+       coalesce(sum(amount), 0.0) AS spend, count(*) AS rows
+FROM ledger GROUP BY ALL""",
+    "ledger",
+)
+VIOLATIONS_BY_COMPANY_MONTH_SQL = with_views(
+    """SELECT company, date_trunc('month', date)::DATE AS month_start,
+       coalesce(sum(amount), 0.0) AS spend, count(*) AS transactions,
+       count(*) FILTER (WHERE is_policy_violation) AS violations,
+       coalesce(sum(potential_savings), 0.0) AS savings
+FROM enriched GROUP BY ALL""",
+    "enriched",
+)
+SAVINGS_BY_MERCHANT_SQL = with_views(
+    """SELECT merchant, count(*) AS violations, sum(potential_savings) AS total_savings,
+       max(amount_z_score) AS max_z_score
+FROM enriched WHERE is_policy_violation AND merchant IS NOT NULL
+GROUP BY merchant ORDER BY total_savings DESC, merchant ASC""",
+    "enriched",
+)
+WEEKEND_SPEND_SHARE_SQL = with_views(
+    """SELECT company, total_spend, weekend_spend, weekend_spend / NULLIF(total_spend, 0) AS weekend_share
+FROM (SELECT company, coalesce(sum(amount), 0.0) AS total_spend,
+             coalesce(sum(amount) FILTER (WHERE is_weekend), 0.0) AS weekend_spend
+      FROM enriched GROUP BY company)""",
+    "enriched",
+)
+_ROSTER = """SELECT c.company_name AS company, a.department, a.tool, p.monthly_price
+FROM company_ref c, tool_assignments a JOIN tool_prices p ON a.tool = p.tool"""
+SUBSCRIPTION_ROSTER_SQL = _ROSTER
+
+
+def _charges_sql(first: str, last: str) -> str:
+    return f"""SELECT concat_ws('|', 'recurring', company, department, tool, CAST(d AS DATE)::VARCHAR)
+         AS transaction_id,
+       CAST(NULL AS VARCHAR) AS employee, company, department, 'Software' AS category,
+       tool AS merchant, CAST(monthly_price AS DOUBLE) AS amount, CAST(d AS DATE) AS date,
+       'subscription' AS type
+FROM ({_ROSTER}) r,
+     generate_series(DATE '{first}', DATE '{last}', INTERVAL 1 MONTH) g(d)"""
+
+
+RECURRING_CHARGES_SQL = _charges_sql("2025-01-01", "2025-06-01")
+SUBSCRIPTION_MONTHLY_RUN_SQL = _charges_sql("2025-07-01", "2025-07-01")
+LATEST_CSV_SCAN_SQL = f"""SELECT employee, company, department, category, merchant, amount,
+       CASE WHEN regexp_full_match(date, '{ISO_DATE}')
+            THEN CAST(try_strptime(date, '%Y-%m-%d') AS DATE) END AS date, type
+FROM subscription_feed
+WHERE file_name = (SELECT max(file_name) FROM subscription_feed WHERE suffix(file_name, '.csv'))"""

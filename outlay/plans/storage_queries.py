@@ -17,6 +17,7 @@ from outlay.operators.ingest import quarantine_summary
 from outlay.plans import inputs
 from outlay.plans.catalog import load_cashback_policy, load_reference_tables
 from outlay.plans.ingest import ingest_card_feed, read_bronze, upsert_bronze_by_id
+from outlay.plans.sql_fragments import ISO_DATE, with_views
 from outlay.sources.sinks import append_with_new_columns, create_database, save_table
 from outlay.sources.tables import read_source, table_scan as scan_source
 from outlay.sources.workspace import new_workspace
@@ -100,3 +101,47 @@ def cashback_policy_load(spark: SparkSession, tables: str) -> DataFrame:
     policy = inputs.policy(spark, tables)
     load_cashback_policy(spark, policy, database, f"{root}/{database}.db")
     return load_cashback_policy(spark, policy, database, f"{root}/{database}.db")
+
+
+# Reference SQL (DuckDB) of the ingestion and storage queries.
+_BRONZE_COLS = (
+    "transaction_id, employee, company, department, category, merchant, amount, date, type, "
+    "ingested_at, memo"
+)
+TABLE_SCAN_SQL = "SELECT * FROM card_txns"
+BRONZE_SQL = with_views("SELECT * FROM bronze", "bronze")
+SCHEMA_MERGE_SQL = with_views(
+    "SELECT "
+    + _BRONZE_COLS.replace(
+        "memo", f"CASE WHEN ingested_at < TIMESTAMP '{SPLIT_AT}' THEN NULL ELSE memo END AS memo"
+    )
+    + " FROM bronze",
+    "bronze",
+)
+UPSERT_BY_ID_SQL = with_views(
+    f"""SELECT {_BRONZE_COLS} FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY transaction_id
+    ORDER BY ingested_at DESC, employee ASC NULLS FIRST, company ASC NULLS FIRST,
+             department ASC NULLS FIRST, category ASC NULLS FIRST, merchant ASC NULLS FIRST,
+             amount ASC NULLS FIRST, date ASC NULLS FIRST, type ASC NULLS FIRST,
+             memo ASC NULLS FIRST) AS pick
+  FROM bronze) WHERE pick = 1""",
+    "bronze",
+)
+QUARANTINE_SUMMARY_SQL = f"""WITH tagged AS (
+  SELECT CAST(ingested_at AS DATE) AS load_day,
+         CASE WHEN date IS NULL OR NOT regexp_full_match(date, '{ISO_DATE}')
+                   OR try_strptime(date, '%Y-%m-%d') IS NULL THEN 'bad_date'
+              WHEN amount IS NULL THEN 'null_amount' END AS reason
+  FROM card_txns),
+days AS (SELECT load_day, count(*) AS loaded FROM tagged GROUP BY load_day)
+SELECT t.load_day, t.reason, count(*) AS rows, count(*) / any_value(d.loaded) AS share
+FROM tagged t JOIN days d ON t.load_day = d.load_day
+WHERE t.reason IS NOT NULL
+GROUP BY t.load_day, t.reason"""
+REFERENCE_TABLES_LOAD_SQL = """SELECT 'merchant_ref' AS table_name, count(*) AS rows FROM merchant_ref
+UNION ALL SELECT 'company_ref', count(*) FROM company_ref
+UNION ALL SELECT 'tool_prices', count(*) FROM tool_prices
+UNION ALL SELECT 'tool_assignments', count(*) FROM tool_assignments"""
+CASHBACK_POLICY_LOAD_SQL = "SELECT * FROM cashback_policy"

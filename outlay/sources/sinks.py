@@ -112,7 +112,8 @@ def export_csv(df: DataFrame, path: str) -> int:
         .option("nullValue", "")
         .option("emptyValue", '""')
         .option("escape", '"')
-        .option("quoteAll", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     return int(observation.get.get("rows", 0))
@@ -127,6 +128,8 @@ def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
         .option("nullValue", "")
         .option("escape", '"')
         .option("multiLine", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")
         .csv(path)
     )
