@@ -120,12 +120,19 @@ def export_csv(df: DataFrame, path: str) -> int:
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a CSV export back with declared types."""
+    """Read a CSV export back with declared types.
+
+    An unquoted empty field is null and a quoted one (``""``) is the empty
+    string. The parser hands unquoted empty fields over as ``nullValue`` and
+    quoted ones as ``emptyValue``, so ``nullValue`` is a marker no export
+    contains rather than the empty string, which would turn both into null.
+    """
     return (
         spark.read.schema(schema)
         .option("header", True)
         .option("dateFormat", "yyyy-MM-dd")
-        .option("nullValue", "")
+        .option("nullValue", "\u0000")
+        .option("emptyValue", "")
         .option("escape", '"')
         .option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False)
