@@ -14,53 +14,75 @@ from pyspark.sql import functions as F
 
 from outlay import schemas
 from outlay.operators.joins import broadcast_if_small
+from outlay.sources.workspace import shared_root
 
 ARMS = ("A", "B")
 BOUNDARY_COLUMNS = ["information_frac", "efficacy_z", "futility_z", "harm_z"]
 LOOK_KEYS = ["category", "checkpoint_num"]
 
-# Characters of transaction_id that split one day of one arm into buckets.
-ID_BUCKET_CHARS = 2
+NUMBERING_ORDER = ["category", "experiment_group", "date", "transaction_id"]
 
 
-def txn_number(silver: DataFrame, bucket_chars: int = ID_BUCKET_CHARS) -> DataFrame:
+def txn_number(silver: DataFrame) -> DataFrame:
     """Number rows 1, 2, ... within (category, experiment_group) by date, then id.
 
     A plain window over (category, arm) would put each arm of a category in
-    one task. Instead rows are counted per (category, arm, date, id prefix);
-    a running sum over that small count table gives each bucket's offset,
-    and rows are numbered inside their bucket. Ordering by the id prefix and
-    then the id equals ordering by the id, so the numbers equal the plain
-    window's, and a hot category or day is spread over many buckets. Ties on
-    date and id (repeated deliveries) get consecutive numbers in any order.
+    one task. Instead the rows are sorted globally: Spark range-partitions
+    them on the order keys from a sample, so every task gets a similar
+    share whatever the key distribution. A tie-breaker from each row's
+    input position splits even a large block of identical rows over many
+    tasks; ties get consecutive numbers in any order, as they may.
+
+    Each sorted row records its partition and position, and this placement
+    is checkpointed into the shared checkpoint folder so that both uses
+    below read one fixed placement, also after a lost executor. Rows are
+    counted per (arm, partition); a running sum over that small table gives
+    each partition's offset within the arm, and a row's number is that
+    offset plus its position among the arm's rows in its partition.
     """
-    rows = silver.select(
-        "transaction_id", "category", "experiment_group", "date", "amount"
-    ).withColumn(
-        "_bucket",
-        F.struct(
+    shared_root(silver.sparkSession)
+    keyed = silver.select(
+        "transaction_id",
+        "category",
+        "experiment_group",
+        "date",
+        "amount",
+        F.monotonically_increasing_id().alias("_tie"),
+    )
+    placed = (
+        keyed.orderBy(*[F.col(c).asc_nulls_first() for c in NUMBERING_ORDER], "_tie")
+        .select(
+            F.struct("category", "experiment_group").alias("_arm"),
+            "transaction_id",
             "category",
             "experiment_group",
             "date",
-            F.substring("transaction_id", 1, bucket_chars).alias("prefix"),
-        ),
+            "amount",
+            F.spark_partition_id().alias("_part"),
+            F.monotonically_increasing_id().alias("_pos"),
+        )
+        .checkpoint(eager=True)
+    )
+    before = Window.partitionBy("_arm").orderBy("_part").rowsBetween(
+        Window.unboundedPreceding, -1
     )
-    counts = rows.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_rows"))
-    arm_order = Window.partitionBy(
-        F.col("_bucket.category"), F.col("_bucket.experiment_group")
-    ).orderBy(F.col("_bucket.date"), F.col("_bucket.prefix"))
-    offsets = counts.select(
-        "_bucket",
-        (F.sum("_rows").over(arm_order) - F.col("_rows")).alias("_offset"),
+    offsets = (
+        placed.groupBy("_arm", "_part")
+        .agg(F.count(F.lit(1)).alias("_rows"), F.min("_pos").alias("_first"))
+        .select(
+            "_arm",
+            "_part",
+            "_first",
+            F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"),
+        )
     )
-    within = Window.partitionBy("_bucket").orderBy("transaction_id")
-    return rows.join(offsets, "_bucket").select(
+    return placed.join(offsets, ["_arm", "_part"]).select(
         "transaction_id",
         "category",
         "experiment_group",
         "date",
         "amount",
-        (F.col("_offset") + F.row_number().over(within)).cast("bigint").alias("txn_number"),
+        (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("bigint").alias("txn_number"),
     )
 
 

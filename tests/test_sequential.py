@@ -78,15 +78,30 @@ def test_numbering_equals_plain_window_under_skew(spark):
     rows = [(f"{i % 700:04x}-{i}", "Meals", "A" if i % 3 else "B", dt.date(2025, 1, 1 + (i % 2)), float(i))
             for i in range(3000)]
     rows += [(f"x{i}", None, "A", dt.date(2025, 1, 5), 1.0) for i in range(20)]
+    rows += [(f"txn-{i:06d}", "Travel", "B", dt.date(2025, 1, 3), 2.0) for i in range(500)]
     df = spark.createDataFrame(
         rows, "transaction_id string, category string, experiment_group string, date date, amount double"
     ).repartition(7)
-    ours = {(r.transaction_id, r.amount): r.txn_number for r in sequential.txn_number(df, 1).collect()}
+    ours = {(r.transaction_id, r.amount): r.txn_number for r in sequential.txn_number(df).collect()}
     window = Window.partitionBy("category", "experiment_group").orderBy("date", "transaction_id")
     plain = df.withColumn("n", F.row_number().over(window)).collect()
     assert ours == {(r.transaction_id, r.amount): r.n for r in plain}
 
 
+def test_numbering_spreads_a_block_of_copies(spark):
+    # Made-up rows: one repeated delivery making up most of an arm, among distinct rows.
+    copies = [("same-id", "Meals", "A", dt.date(2025, 1, 2), 5.0)] * 2000
+    others = [(f"id{i:04d}", "Meals", "A", dt.date(2025, 1, 1 + i % 3), float(i)) for i in range(600)]
+    df = spark.createDataFrame(
+        copies + others,
+        "transaction_id string, category string, experiment_group string, date date, amount double",
+    ).repartition(5)
+    numbered = sorted((r.txn_number, r.date, r.transaction_id) for r in sequential.txn_number(df).collect())
+    assert [n for n, _, _ in numbered] == list(range(1, 2601))
+    keys = [(d, t) for _, d, t in numbered]
+    assert keys == sorted(keys)
+
+
 def test_plan_uses_band_join_without_nested_loop(spark):
     plan = _plan(spark, "pocock")
     matched = sequential.match_checkpoint(sequential.txn_number(_silver(spark)), plan)
