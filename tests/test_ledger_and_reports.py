@@ -167,6 +167,28 @@ def test_audit_sample_is_exact_and_partition_free(spark):
     assert sampling.audit_sample(df, 1.0).count() == 1000
 
 
+def test_audit_sample_cuts_inside_a_block_of_copies(spark):
+    # Made-up rows: a block of 3,000 copies of one row (a null field included)
+    # among distinct rows. With two hash buckets, the cut falls in a bucket
+    # holding many rows; the sample must equal the rows with the smallest
+    # (hash read as unsigned, values) under any partitioning.
+    copies = spark.range(3000).select(F.lit("dup").alias("transaction_id"), F.lit(None).cast("long").alias("n"))
+    distinct = spark.range(2000).select(F.col("id").cast("string").alias("transaction_id"), F.col("id").alias("n"))
+    df = copies.unionByName(distinct)
+    hashed = df.withColumn("_h", F.xxhash64(F.lit(sampling.AUDIT_SALT), "transaction_id", "n"))
+    for fraction in (0.03, 0.4, 0.61):
+        k = round(fraction * 5000)
+        expected = sorted(
+            (r.transaction_id, r.n)
+            for r in hashed.orderBy(F.col("_h") < 0, "_h", "transaction_id", F.col("n").asc_nulls_first())
+            .limit(k)
+            .collect()
+        )
+        for parts in (1, 9):
+            got = sampling.audit_sample(df.repartition(parts), fraction, bucket_bits=1).collect()
+            assert sorted((r.transaction_id, r.n) for r in got) == expected
+
+
 def test_preview_orders_by_all_columns(spark):
     rows = _ledger(spark, {"b": [2, 1], "a": [3]})
     got = [r.transaction_id for r in reports.preview_rows(rows, 2).collect()]
