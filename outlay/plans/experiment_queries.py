@@ -153,21 +153,33 @@ def obrien_fleming_bounds(spark: SparkSession, tables: str) -> DataFrame:
 
 def sequential_plan(spark: SparkSession, tables: str) -> DataFrame:
     """Replace the plan table (looks, targets, boundaries) and return it."""
-    path = f"{new_workspace(spark, 'plan')}/experiment_sequential_plan"
-    write_plan(inputs.power(spark, tables), path, n_looks=inputs.N_LOOKS, alpha=inputs.ALPHA, method=inputs.METHOD)
-    return spark.read.schema(schemas.PLAN).parquet(path)
+    return _stored_plan(spark, tables)
 
 
 def txn_number(spark: SparkSession, tables: str) -> DataFrame:
     return sequential.txn_number(inputs.silver(spark, tables))
 
 
+def _stored_plan(spark: SparkSession, tables: str) -> DataFrame:
+    """The sequential plan written as a table and read back, as the pipeline keeps it.
+
+    Its steps (baseline, pandas sample size, looks) then run once instead of
+    once per size check and per join that uses the plan.
+    """
+    path = f"{new_workspace(spark, 'plan')}/experiment_sequential_plan"
+    write_plan(inputs.power(spark, tables), path, n_looks=inputs.N_LOOKS, alpha=inputs.ALPHA, method=inputs.METHOD)
+    return spark.read.schema(schemas.PLAN).parquet(path)
+
+
 def match_checkpoint(spark: SparkSession, tables: str) -> DataFrame:
-    return sequential.match_checkpoint(txn_number(spark, tables), inputs.plan(spark, tables))
+    return sequential.match_checkpoint(txn_number(spark, tables), _stored_plan(spark, tables))
 
 
 def attach_boundaries(spark: SparkSession, tables: str) -> DataFrame:
-    return sequential.attach_boundaries(match_checkpoint(spark, tables), inputs.plan(spark, tables))
+    plan = _stored_plan(spark, tables)
+    return sequential.attach_boundaries(
+        sequential.match_checkpoint(txn_number(spark, tables), plan), plan
+    )
 
 
 def arm_stats(spark: SparkSession, tables: str) -> DataFrame:
@@ -193,7 +205,7 @@ def sequential_decision(spark: SparkSession, tables: str) -> DataFrame:
 def sequential_results(spark: SparkSession, tables: str) -> DataFrame:
     """Replace the results table with the decision per category and look; return it ordered."""
     path = f"{new_workspace(spark, 'results')}/experiment_sequential_results"
-    write_results(inputs.silver(spark, tables), inputs.plan(spark, tables), path)
+    write_results(inputs.silver(spark, tables), _stored_plan(spark, tables), path)
     return spark.read.parquet(path).select(*schemas.RESULTS_COLUMNS).orderBy("category", "checkpoint_num")
 
 
