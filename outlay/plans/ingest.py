@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -10,6 +10,10 @@ from outlay import schemas
 from outlay.operators.ingest import bronze_rows, quarantine_rows
 from outlay.sources.sinks import path_exists, write_path
 
+EPOCH = "1970-01-01 00:00:00"
+# Order key of a delivery without a load time: after every timed delivery.
+LATEST_LAST = 2**63 - 1
+
 # Each load goes to its own sub-partition below the date, so replaying a
 # load replaces exactly the files that load wrote.
 LOAD_COLUMN = "load_id"
@@ -65,16 +69,21 @@ def keep_latest_delivery(rows: DataFrame) -> DataFrame:
     remaining columns in schema order, nulls first.
 
     The rule picks the same row from any union of deliveries, so merging in
-    batches, in any order or twice gives the same table.
+    batches, in any order or twice gives the same table. It is a hash
+    aggregate (the least struct of an order key and the row) with partial
+    combining, so many deliveries of one id never meet in one task.
     """
     rest = [c for c in schemas.BRONZE_COLUMNS if c not in ("transaction_id", "ingested_at")]
-    order = Window.partitionBy("transaction_id").orderBy(
-        F.col("ingested_at").desc_nulls_last(), *[F.col(c).asc_nulls_first() for c in rest]
+    newest_first = F.coalesce(
+        -F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), F.col("ingested_at")),
+        F.lit(LATEST_LAST),
+    )
+    ranked = F.struct(
+        newest_first.alias("_order"), *[F.col(c) for c in rest], F.col("ingested_at")
     )
-    return (
-        rows.withColumn("_pick", F.row_number().over(order))
-        .where(F.col("_pick") == 1)
-        .drop("_pick")
+    picked = rows.groupBy("transaction_id").agg(F.min(ranked).alias("_pick"))
+    return picked.select(
+        *[F.col(c) if c == "transaction_id" else F.col(f"_pick.{c}").alias(c) for c in schemas.BRONZE_COLUMNS]
     )
 
 

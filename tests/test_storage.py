@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from outlay import schemas
 from outlay.plans import inputs
+from outlay.plans.ingest import keep_latest_delivery
 from outlay.plans.nightly import nightly_experiment_refresh
 from outlay.sources import files, sinks, tables
 
@@ -89,3 +90,30 @@ def test_schema_merge_reads_new_column_as_null(spark):
     got = sorted(tuple(r) for r in spark.table("merge_test.t").collect())
     assert got == [(1, "a", None), (2, "b", "memo")]
     assert spark.table("merge_test.t").where(F.col("memo").isNull()).count() == 1
+
+
+def test_keep_latest_delivery_matches_brute_force(spark):
+    # Made-up deliveries: ties on load time broken by later columns, nulls
+    # in those columns, and a large block of copies of one id.
+    t = dt.datetime(2025, 3, 1, 8)
+    base = ["e", "acme", "Sales", "Meals", "m", 1.0, dt.date(2025, 3, 1), "transaction", t, None]
+    rows = [("dup", *base)] * 1500
+    rows += [
+        ("a", "e", "acme", None, "Meals", "m", 5.0, dt.date(2025, 3, 1), "transaction", t, None),
+        ("a", "e", "acme", "Ops", "Meals", "m", 4.0, dt.date(2025, 3, 1), "transaction", t, "x"),
+        ("a", "e", "acme", "Ops", "Meals", "m", 9.0, dt.date(2025, 3, 2), "transaction", t - dt.timedelta(hours=1), None),
+        ("b", None, "acme", "Ops", "Meals", "m", 2.0, dt.date(2025, 3, 1), "transaction", t + dt.timedelta(hours=1), None),
+        ("b", "z", "acme", "Ops", "Meals", "m", 1.0, dt.date(2025, 3, 1), "transaction", t + dt.timedelta(hours=1), None),
+    ]
+    df = spark.createDataFrame(rows, schemas.BRONZE).repartition(6)
+    got = sorted(tuple(r) for r in keep_latest_delivery(df).collect())
+
+    def order(row):
+        rest = [row[i] for i in range(1, 9)] + [row[10]]
+        return (-(row[9] - dt.datetime(1970, 1, 1)).total_seconds(), [(v is not None, v) for v in rest])
+
+    best = {}
+    for row in (tuple(r) for r in df.collect()):
+        if row[0] not in best or order(row) < order(best[row[0]]):
+            best[row[0]] = row
+    assert got == sorted(best.values())
