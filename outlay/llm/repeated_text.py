@@ -26,7 +26,7 @@ _DOUBLINGS = 6
 GRAM = 1 << _DOUBLINGS
 
 # Anchors sorted in one task. A gram with more than that is counted window by window instead.
-BUCKET = 20_000
+BUCKET = 10_000
 
 _BYTES = np.random.default_rng(23).integers(1, 2**63, 256, dtype=np.uint64)
 
@@ -142,16 +142,16 @@ def _compared(window: int):
 
 
 def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for part in (batch.slice(i, 256) for batch in batches for i in range(0, len(batch), 256)):
         kept = []
-        for text, spans in zip(batch["text"], batch["spans"]):
-            data, last, parts = text.as_buffer().to_pybytes(), 0, []
+        for text, spans in zip(part["text"], part["spans"]):
+            data, last, parts = text.as_buffer(), 0, []
             for span in spans.as_py():
                 parts.append(data[last : span["start"]])
                 last = span["stop"]
             kept.append(b"".join([*parts, data[last:]]))
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], batch["n_bytes"], batch["spans"], pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "spans", "kept"]
+            [part["doc_id"], part["n_bytes"], part["spans"], pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "spans", "kept"]
         )
 
 

@@ -14,7 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
+_ROWS = 512
 _LONGEST = 4096
 
 _RNG = np.random.default_rng(7)
@@ -39,20 +40,17 @@ def text_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
 
     Null counts as the empty text. A longer text makes a slice of its own.
     """
-    if not len(column):
-        return
-    whole = pc.fill_null(column.cast(pa.large_string()), "")
-    if isinstance(whole, pa.ChunkedArray):
-        whole = whole.combine_chunks()
-    _, offsets, data = whole.buffers()
-    offsets = np.frombuffer(offsets, dtype=np.int64)[whole.offset : whole.offset + len(whole) + 1]
-    data = np.frombuffer(data, dtype=np.uint8) if data else np.zeros(0, dtype=np.uint8)
-    first = 0
-    while first < len(whole):
-        last = int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, side="right")) - 1
-        last = min(max(last, first + 1), len(whole))
-        yield first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
-        first = last
+    for row in range(0, len(column), _ROWS):
+        part = pc.fill_null(column.slice(row, _ROWS).cast(pa.large_string()), "")
+        _, offsets, data = part.buffers()
+        offsets = np.frombuffer(offsets, dtype=np.int64)[part.offset : part.offset + len(part) + 1]
+        data = np.frombuffer(data, dtype=np.uint8) if data else np.zeros(0, dtype=np.uint8)
+        first = 0
+        while first < len(part):
+            last = int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, side="right")) - 1
+            last = min(max(last, first + 1), len(part))
+            yield row + first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
+            first = last
 
 
 def hashed_words(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
