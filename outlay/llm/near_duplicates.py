@@ -6,9 +6,11 @@ that place every element in one given bin, so that all coordinates fill.
 Bands of the sketch pick candidates and the full sets confirm every link.
 
 Documents with equal sets form one class, and only classes are compared.
-Inside a bucket, members are compared with a hub first; classes that hubs
+Inside a bucket, members are compared with a few hubs first; classes that hubs
 connect stay together, and only members of different groups are paired
 after that, so a large group of near copies costs its size, not its square.
+Groups that merely share a frequent passage drop out before that: a document
+with too many shingles that only its own group has is similar to no other.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from outlay.llm.components import connected_components
 from outlay.llm.scratch import Scratch
@@ -28,7 +30,12 @@ from outlay.llm.words import NOT_SPACE, hashed_words, mix, shingle_sets, text_sl
 # A pair at similarity 0.8 shares no band with probability (1 - 0.8**8)**48,
 # about 1.5e-4; at 0.85 it is 2.4e-7.
 BANDS, BAND_ROWS = 48, 8
-HUB_ROUNDS = 2
+HUB_ROUNDS, HUBS = 2, 8
+
+# Four bits of each coordinate estimate a pair's similarity; pairs so many
+# standard deviations below the asked one aren't compared in full.
+_NIBBLES = 16
+DEVIATIONS = 4.0
 
 _EMPTY = np.uint64(2**64 - 1)
 
@@ -77,14 +84,17 @@ def _sketched(shingle_words: int):
                 keys = np.repeat(np.arange(BANDS, dtype=np.uint64)[None], len(full), axis=0)
                 for i in range(BAND_ROWS):
                     keys = mix(keys * np.uint64(3) + sketch[:, i::BAND_ROWS])
+                shifts = np.arange(_NIBBLES, dtype=np.uint64) * np.uint64(4)
+                traits = ((sketch & np.uint64(15)).reshape(len(full), -1, _NIBBLES) << shifts).sum(axis=2, dtype=np.uint64)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch["key"].slice(first, len(sizes)),
                         pa.array([_digest(sets[a:b]) if b > a else None for a, b in zip(ends[:-1], ends[1:])], pa.binary()),
                         pa.array(sizes.astype(np.int64)),
                         _lists(keys.ravel(), np.append(0, np.cumsum((sizes > 0) * BANDS))),
+                        _lists(traits.ravel(), np.append(0, np.cumsum((sizes > 0) * traits.shape[1]))),
                     ],
-                    ["key", "node", "n_shingles", "bands"],
+                    ["key", "node", "n_shingles", "bands", "traits"],
                 )
 
     return run
@@ -101,6 +111,21 @@ def _with_sets(shingle_words: int):
     return run
 
 
+def _may_be_similar(percent: int) -> Column:
+    """Whether the sketches behind traits_a and traits_b leave a similarity of ``percent`` possible."""
+    bins, asked = BANDS * BAND_ROWS, percent / 100
+    equal = asked + (1 - asked) / 16
+    most = bins * (1 - equal) + DEVIATIONS * (bins * equal * (1 - equal)) ** 0.5
+
+    def different(a: Column, b: Column) -> Column:
+        x = a.bitwiseXOR(b)
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 2))
+        x = x.bitwiseOR(F.shiftrightunsigned(x, 1))
+        return F.bit_count(x.bitwiseAND(F.lit(0x1111111111111111)))
+
+    return F.aggregate(F.zip_with("traits_a", "traits_b", different), F.lit(0), lambda n, x: n + x) <= most
+
+
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets have at least ``percent`` of their union in common."""
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
@@ -115,6 +140,17 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _with_possible_partner(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``members`` without nodes of which too many shingles occur only in their own group (root) for a link beyond it."""
+    nodes = members.select("node", "root").distinct()
+    held = sets.join(nodes, "node").select("node", "root", F.explode("shingles").alias("shingle"))
+    own = held.groupBy("shingle").agg(F.min("root").alias("one"), F.max("root").alias("other")).where("one = other")
+    apart = held.join(own.select("shingle"), "shingle", "left_semi").groupBy("node").agg(F.count("*").alias("own"))
+    return members.join(apart, "node", "left").where(
+        F.col("own").isNull() | (100 * F.col("own") <= (100 - percent) * F.col("n"))
+    ).drop("own")
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """One row per row of ``docs``: key, doc_id, n_shingles, component_id, first.
 
@@ -131,7 +167,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     kind = texts.schema["key"].dataType.simpleString()
     sketched = scratch.store(
         texts.select("key", "text").mapInArrow(
-            _sketched(shingle_words), f"key {kind}, node binary, n_shingles long, bands array<long>"
+            _sketched(shingle_words), f"key {kind}, node binary, n_shingles long, bands array<long>, traits array<long>"
         )
     )
     classes = (
@@ -157,9 +193,10 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     for turn in range(HUB_ROUNDS + 1):
         placed = candidates.join(groups, "node")
         if turn < HUB_ROUNDS:
-            # The hub of a bucket changes from round to round.
-            order = F.struct(F.xxhash64("node", F.lit(turn)), "node", "root", "n")
-            hubs = placed.groupBy("bucket").agg(F.min(order).alias("hub"))
+            # The hubs of a bucket change from round to round; small buckets have fewer.
+            picked = [F.min(F.struct(F.xxhash64("node", F.lit(HUBS * turn + i)), "node", "root", "n")) for i in range(HUBS)]
+            hubs = placed.groupBy("bucket").agg(F.array(*picked).alias("hubs"))
+            hubs = hubs.select("bucket", F.explode(F.array_distinct(F.transform("hubs", lambda h: h.dropFields("col1")))).alias("hub"))
             pairs = placed.join(hubs, "bucket").select(
                 F.col("hub.node").alias("a"), F.col("node").alias("b"), F.col("hub.root").alias("root_a"),
                 F.col("root").alias("root_b"), F.col("hub.n").alias("n_a"), F.col("n").alias("n_b"),
@@ -170,14 +207,15 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
             largest = counted.groupBy("bucket").agg(
                 F.max(F.struct("held", "root")).alias("top"), F.count("*").alias("groups")
             ).where("groups > 1").select("bucket", F.col("top.root").alias("main"))
-            mixed = placed.join(largest, "bucket")
-            outside = mixed.where("root != main").select(
-                "bucket", F.col("node").alias("a"), F.col("root").alias("root_a"), F.col("n").alias("n_a")
-            )
-            inside = mixed.select("bucket", F.col("node").alias("b"), F.col("root").alias("root_b"), F.col("n").alias("n_b"))
-            pairs = outside.join(inside, "bucket")
+            mixed = _with_possible_partner(placed.join(largest, "bucket"), sets, percent)
+            traits = sketched.join(mixed.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
+            mixed = mixed.join(traits.select("node", "traits"), "node")
+            of = lambda side: [F.col(c).alias(f"{c}_{side}") for c in ("root", "n", "traits")]
+            outside = mixed.where("root != main").select("bucket", F.col("node").alias("a"), *of("a"))
+            pairs = outside.join(mixed.select("bucket", F.col("node").alias("b"), *of("b")), "bucket")
         close = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
-        pairs = pairs.where((F.col("root_a") != F.col("root_b")) & close)
+        possible = (F.col("root_a") != F.col("root_b")) & close
+        pairs = pairs.where(possible & _may_be_similar(percent) if turn == HUB_ROUNDS else possible)
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         found = _links(pairs, sets, percent)
         links = scratch.store(found if links is None else links.union(found))
