@@ -83,16 +83,20 @@ def t_test_power(n: float, d: float, alpha: float) -> float:
 
 
 def exact_sample_size(d: float, power: float = 0.8, alpha: float = 0.05) -> float:
-    """Real n per arm at which the test reaches the power; NaN for d of 0 or NaN."""
+    """Real n per arm at which the test reaches the power; NaN for d of 0 or NaN.
+
+    A root below 1.5, where the test has less than one degree of freedom,
+    is given as the 1 it rounds to.
+    """
     if d is None or not math.isfinite(d) or d == 0.0:
         return float("nan")
     d = abs(d)
     z_a = _normal_upper(alpha / 2.0)
     z_b = _normal_upper(1.0 - power)
     guess = 2.0 * ((z_a + z_b) / d) ** 2
-    lo, hi = 2.0, max(4.0, 2.0 * guess + 8.0)
+    lo, hi = 1.5, max(4.0, 2.0 * guess + 8.0)
     if t_test_power(lo, d, alpha) >= power:
-        return lo
+        return 1.0
     while t_test_power(hi, d, alpha) < power:
         lo, hi = hi, hi * 2.0
     for _ in range(80):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from outlay import schemas
 from outlay.functions.hashing import unit_draw
-from outlay.operators.joins import broadcast_if_small
+from outlay.functions.money import mean_money
 
 ARM_SALT = "arm"
 ARM_KEYS = ["category", "experiment_group"]
@@ -33,11 +33,11 @@ def join_policy(txns: DataFrame, policy: DataFrame) -> DataFrame:
 
     Matching is exact text; validity dates are not applied. A transaction
     without a policy keeps one row with null policy columns, and k matching
-    policy rows give k rows. The policy is a small lookup and is broadcast
-    after a size check.
+    policy rows give k rows. Spark broadcasts the policy if its stored size
+    allows it.
     """
     lookup = policy.select(*ARM_KEYS, *schemas.POLICY_COLUMNS)
-    return txns.join(broadcast_if_small(lookup), ARM_KEYS, "left")
+    return txns.join(lookup, ARM_KEYS, "left")
 
 
 def cashback_amount(df: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ def experiment_metrics(silver: DataFrame) -> DataFrame:
         .agg(
             F.count("transaction_id").alias("transactions"),
             F.round(F.sum(cents), 2).cast("double").alias("total_spend"),
-            F.round(F.avg(cents), 2).cast("double").alias("avg_spend"),
+            mean_money("amount").alias("avg_spend"),
             F.round(F.sum("cashback_amount"), 2).alias("total_cashback"),
             F.round(F.avg("cashback_amount"), 2).alias("avg_cashback"),
         )

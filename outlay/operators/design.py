@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from outlay.functions.money import mean_money
 from outlay.functions.normal import boundaries, obrien_fleming_z, pocock_z
 from outlay.functions.power import sample_size_col
 
@@ -27,9 +28,7 @@ def category_baseline(silver: DataFrame) -> DataFrame:
     the partitioning; std is null for a single row.
     """
     return silver.groupBy("category").agg(
-        F.round(F.avg(F.col("amount").cast("decimal(38,2)")), 2)
-        .cast("double")
-        .alias("mean_amount"),
+        mean_money("amount").alias("mean_amount"),
         F.round(F.stddev_samp("amount"), 2).alias("std_amount"),
     )
 
@@ -93,18 +92,21 @@ def _per_look(values: list[float]) -> Column:
 
 
 def _with_bounds(looks: DataFrame, values: list[float]) -> DataFrame:
-    z = _per_look(values)
+    planned = F.col("checkpoint_num") / F.col("information_frac")
+    z = F.when(
+        F.abs(planned - len(values)) > 1e-6, F.raise_error(F.lit(f"the looks were not planned as {len(values)}"))
+    ).otherwise(_per_look(values))
     return looks.withColumn("efficacy_z", z).withColumn(
         "futility_z", -F.col("efficacy_z")
     ).withColumn("harm_z", -F.col("efficacy_z"))
 
 
-def pocock_bounds(looks: DataFrame, alpha: float = 0.05, n_looks: int = 5) -> DataFrame:
+def pocock_bounds(looks: DataFrame, alpha: float, n_looks: int) -> DataFrame:
     """Constant boundary Phi^-1(1 - a/2), a = 1 - (1 - alpha)^(1/K), at every look."""
     return _with_bounds(looks, pocock_z(alpha, n_looks))
 
 
-def obrien_fleming_bounds(looks: DataFrame, alpha: float = 0.05, n_looks: int = 5) -> DataFrame:
+def obrien_fleming_bounds(looks: DataFrame, alpha: float, n_looks: int) -> DataFrame:
     """Boundary Phi^-1(1 - (alpha/2)/sqrt(i/K)) per look i, rising across looks."""
     return _with_bounds(looks, obrien_fleming_z(alpha, n_looks))
 

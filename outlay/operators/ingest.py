@@ -81,3 +81,11 @@ def quarantine_summary(raw: DataFrame) -> DataFrame:
         F.col("r.rows").cast("bigint").alias("rows"),
         (F.col("r.rows") / F.col("loaded")).cast("double").alias("share"),
     )
+
+
+def batch_rows(batches: DataFrame) -> DataFrame:
+    """Validated end-of-day batches as bronze rows: dated by batch, typed, amounts rounded half to even."""
+    return batches.select(
+        "transaction_id", "employee", "company", "department", "category", "merchant",
+        F.bround("amount", 2).alias("amount"), F.col("batch_date").alias("date"), F.lit("transaction").alias("type"),
+    )

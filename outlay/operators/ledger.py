@@ -9,11 +9,8 @@ from pyspark.sql import functions as F
 
 from outlay import schemas
 from outlay.functions.dates import iso_date, month_starts_between
-from outlay.operators.joins import broadcast_if_small
 
 CORRECTED_FIELDS = ("amount", "category", "merchant")
-# The department-to-tool list is a lookup; it is attached whole to each company.
-ASSIGNMENT_LIMIT = 100_000
 # The January and February files spell the charge type this way.
 MISSPELT_SUBSCRIPTION = "subsription"
 
@@ -101,12 +98,10 @@ def subscription_roster(
 ) -> DataFrame:
     """Every company with every (department, tool) assignment, priced by tool.
 
-    The assignment list is a bounded lookup: it is priced, checked, folded
-    into one array and attached to each company row, then exploded, so each
-    company row yields its assignments without a join that pairs rows. An
-    assigned tool without a price fails the job.
+    Every pair is asked for, so this is a cross join, of any size on either
+    side. An assigned tool without a price fails the job.
     """
-    priced = assignments.join(broadcast_if_small(prices), "tool", "left").select(
+    priced = assignments.join(prices, "tool", "left").select(
         "department",
         "tool",
         F.when(
@@ -117,17 +112,7 @@ def subscription_roster(
         .cast("bigint")
         .alias("monthly_price"),
     )
-    if priced.limit(ASSIGNMENT_LIMIT + 1).count() > ASSIGNMENT_LIMIT:
-        raise ValueError(f"more than {ASSIGNMENT_LIMIT} tool assignments")
-    bundle = priced.agg(
-        F.collect_list(F.struct("department", "tool", "monthly_price")).alias("_assignments")
-    )
-    attached = companies.select(F.col("company_name").alias("company")).join(
-        F.broadcast(bundle), how="inner"
-    )
-    return attached.select(
-        "company", F.explode("_assignments").alias("a")
-    ).select("company", "a.department", "a.tool", "a.monthly_price")
+    return companies.select(F.col("company_name").alias("company")).crossJoin(priced)
 
 
 def _date_lit(value) -> Column:
@@ -143,8 +128,10 @@ def recurring_charges(roster: DataFrame, start="2025-01-01", end="2025-06-30") -
 
     The billing dates are generated per row with ``sequence``, so the roster
     is expanded in place with no join. The id is fixed by company,
-    department, tool and date.
+    department, tool and date; a separator inside a name is escaped, so
+    different charges never share an id.
     """
+    part = lambda name: F.regexp_replace(name, r"([\\|])", r"\\$1")
     billed = roster.select(
         "company",
         "department",
@@ -154,7 +141,7 @@ def recurring_charges(roster: DataFrame, start="2025-01-01", end="2025-06-30") -
     )
     return billed.select(
         F.concat_ws(
-            "|", F.lit("recurring"), "company", "department", "tool", F.col("date").cast("string")
+            "|", F.lit("recurring"), part("company"), part("department"), part("tool"), F.col("date").cast("string")
         ).alias("transaction_id"),
         F.lit(None).cast("string").alias("employee"),
         "company",
@@ -177,3 +164,14 @@ def trailing_month_range(as_of, months_back: int = 1) -> tuple[dt.date, dt.date]
     index = last.year * 12 + last.month - 1 - (months_back - 1)
     first = dt.date(index // 12, index % 12 + 1, 1)
     return first, last
+
+
+def trailing_month_starts(runs: DataFrame) -> DataFrame:
+    """run_id and month_start: the last ``months_back`` month starts up to the run date's own month.
+
+    ``runs`` holds run_id, as_of and months_back; below 1 month a run has no rows.
+    """
+    own = F.trunc("as_of", "month")
+    first = F.add_months(own, (1 - F.col("months_back")).cast("int"))
+    months = F.sequence(first, own, F.expr("interval 1 month"))
+    return runs.where("months_back >= 1").select("run_id", F.explode(months).alias("month_start"))

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from outlay import schemas
-from outlay.operators.joins import broadcast_if_small
 from outlay.sources.workspace import shared_root
 
 ARMS = ("A", "B")
@@ -109,7 +108,7 @@ def match_checkpoint(numbered: DataFrame, plan: DataFrame) -> DataFrame:
     ``lo < txn_number <= transactions_req``; rows past the last look or of a
     category without a plan keep null look columns.
     """
-    bands = broadcast_if_small(look_bands(plan))
+    bands = look_bands(plan)
     n = numbered.alias("n")
     b = bands.alias("b")
     joined = n.join(
@@ -126,7 +125,7 @@ def match_checkpoint(numbered: DataFrame, plan: DataFrame) -> DataFrame:
 
 def attach_boundaries(matched: DataFrame, plan: DataFrame) -> DataFrame:
     """Inner join to the plan row of the matched look, adding fraction and boundaries."""
-    lookup = broadcast_if_small(plan.select(*LOOK_KEYS, *BOUNDARY_COLUMNS))
+    lookup = plan.select(*LOOK_KEYS, *BOUNDARY_COLUMNS)
     return matched.join(lookup, LOOK_KEYS, "inner").select(
         "transaction_id",
         "category",

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from outlay import schemas
 from outlay.operators.cashback import enrich_silver, experiment_metrics
 from outlay.operators.design import power_table, sequential_plan
-from outlay.operators.joins import broadcast_if_small
 from outlay.operators.sequential import sequential_results
 from outlay.sources.sinks import path_exists, write_path
 
@@ -35,9 +34,8 @@ def refresh_silver_incremental(
 ) -> int:
     """Rewrite only the silver date partitions that received new bronze rows.
 
-    New rows are those ingested after the stored high-water mark. Their dates
-    are collected as a small set (one row per date, checked before it is
-    broadcast), all current bronze rows of those dates are enriched again,
+    New rows are those ingested after the stored high-water mark. Their dates,
+    at most one per calendar day, select the partitions to read; all current bronze rows of those dates are enriched again,
     and a dynamic partition overwrite replaces just those partitions. Arms
     depend on transaction_id alone, so untouched partitions stay equal to a
     full rebuild. The mark advances only after the write, so a rerun after a
@@ -47,9 +45,9 @@ def refresh_silver_incremental(
     if path_exists(spark, watermark_path):
         mark = spark.read.schema(WATERMARK_SCHEMA).parquet(watermark_path).first()
         mark = mark["refreshed_through"] if mark else None
-    fresh = bronze if mark is None else bronze.where(F.col("ingested_at") > F.lit(mark))
-    changed_dates = broadcast_if_small(fresh.select("date").distinct())
-    affected = bronze.join(changed_dates, "date", "left_semi")
+    fresh = bronze if mark is None else bronze.where(F.col("ingested_at") > F.lit(str(mark)).cast("timestamp_ntz"))
+    changed_dates = [row["date"] for row in fresh.select("date").distinct().collect()]
+    affected = bronze.where(F.col("date").isin(changed_dates))
     written = write_path(
         enrich_silver(affected, policy),
         silver_path,

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from outlay import schemas
-from outlay.operators.ingest import bronze_rows, quarantine_rows
-from outlay.sources.sinks import path_exists, write_path
+from outlay.operators.ingest import batch_rows, bronze_rows, quarantine_rows
+from outlay.sources.sinks import write_path
 
 EPOCH = "1970-01-01 00:00:00"
 # Order key of a delivery without a load time: after every timed delivery.
@@ -51,6 +53,11 @@ def ingest_card_feed(
     return {"bronze": bronze, "quarantine": quarantined}
 
 
+def append_card_batches(batches: DataFrame, bronze_path: str) -> int:
+    """Append end-of-day batches to bronze as they are; a batch given again is stored again."""
+    return write_path(batch_rows(batches), bronze_path, mode="append", partition_by=["date"])
+
+
 def read_bronze(spark: SparkSession, bronze_path: str, load_id: str | None = None) -> DataFrame:
     """Bronze rows, optionally of one load only (pruned to that partition)."""
     df = spark.read.schema(BRONZE_ON_DISK).parquet(bronze_path)
@@ -87,6 +94,21 @@ def keep_latest_delivery(rows: DataFrame) -> DataFrame:
     )
 
 
+def _published_versions(spark: SparkSession, table_path: str) -> list[str]:
+    """Folders of the table's finished versions, oldest first."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{table_path}/version=*/_SUCCESS")
+    files = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
+    return sorted(f.getPath().getParent().toString() for f in files or [])
+
+
+def read_bronze_by_id(spark: SparkSession, table_path: str) -> DataFrame:
+    """The latest published version of the bronze-by-id table; empty before the first."""
+    versions = _published_versions(spark, table_path)
+    if not versions:
+        return spark.createDataFrame([], schemas.BRONZE)
+    return spark.read.schema(schemas.BRONZE).parquet(versions[-1])
+
+
 def upsert_bronze_by_id(
     spark: SparkSession, incoming_raw: DataFrame, table_path: str, quarantine_path: str, load_id: str
 ) -> int:
@@ -94,11 +116,11 @@ def upsert_bronze_by_id(
 
     Valid rows are merged by transaction_id: an incoming row replaces the
     stored one when the keep-latest rule prefers it, new ids are inserted and
-    nothing is deleted. The merged result is checkpointed (lineage cut into
-    the shared checkpoint folder) before it replaces the table it was read
-    from. Invalid rows are quarantined under the load id.
+    nothing is deleted. The result becomes a new version in a folder of its
+    own, which readers see once it is complete, so a write that fails part-way
+    leaves the table as it was. Earlier versions stay until their owner
+    removes them. Invalid rows are quarantined under the load id.
     """
-    incoming = bronze_rows(incoming_raw)
     write_path(
         quarantine_rows(incoming_raw).withColumn(LOAD_COLUMN, F.lit(load_id)),
         quarantine_path,
@@ -106,10 +128,6 @@ def upsert_bronze_by_id(
         partition_by=[LOAD_COLUMN],
         dynamic_partitions=True,
     )
-    if path_exists(spark, table_path):
-        current = spark.read.schema(schemas.BRONZE).parquet(table_path)
-        candidates = current.unionByName(incoming)
-    else:
-        candidates = incoming
-    merged = keep_latest_delivery(candidates).checkpoint(eager=True)
-    return write_path(merged, table_path, mode="overwrite")
+    number = len(_published_versions(spark, table_path)) + 1
+    merged = keep_latest_delivery(read_bronze_by_id(spark, table_path).unionByName(bronze_rows(incoming_raw)))
+    return write_path(merged, f"{table_path}/version={number:08d}-{uuid.uuid4().hex[:8]}", mode="errorifexists")

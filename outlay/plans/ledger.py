@@ -21,11 +21,9 @@ from outlay.sources.sinks import export_csv, read_csv, write_path
 
 
 def assemble_ledger(card_feed: DataFrame, subscription_feed: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Valid card rows plus delivered subscription charges, with corrections applied."""
-    ledger = union_ledger(
-        card_ledger_rows(bronze_rows(card_feed)), subscription_ledger_rows(subscription_feed)
-    )
-    return update_by_key(ledger, corrections).select(*schemas.LEDGER_COLUMNS)
+    """Valid card rows with corrections applied, plus delivered subscription charges as they are."""
+    cards = update_by_key(card_ledger_rows(bronze_rows(card_feed)), corrections)
+    return union_ledger(cards, subscription_ledger_rows(subscription_feed))
 
 
 def write_ledger(ledger: DataFrame, ledger_path: str) -> int:

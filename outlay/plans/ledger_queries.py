@@ -347,3 +347,12 @@ LATEST_CSV_SCAN_SQL = f"""SELECT employee, company, department, category, mercha
             THEN CAST(try_strptime(date, '%Y-%m-%d') AS DATE) END AS date, type
 FROM subscription_feed
 WHERE file_name = (SELECT max(file_name) FROM subscription_feed WHERE suffix(file_name, '.csv'))"""
+
+
+def trailing_month_starts(spark: SparkSession, tables: str) -> DataFrame:
+    """The months that every billing run charges."""
+    return ledger.trailing_month_starts(read_source(spark, tables, "billing_runs"))
+
+
+TRAILING_MONTH_STARTS_SQL = """SELECT run_id, CAST(date_trunc('month', as_of) - to_months(CAST(i AS INTEGER)) AS DATE) AS month_start
+FROM (SELECT *, unnest(range(months_back)) AS i FROM billing_runs WHERE months_back >= 1)"""

@@ -66,7 +66,8 @@ def nightly_experiment_refresh(
 
     def run(step: str) -> int:
         if step == "bronze":
-            return ingest_card_feed(card_feed, paths["bronze"], paths["quarantine"], run_id)["bronze"]
+            ingest_card_feed(card_feed, paths["bronze"], paths["quarantine"], run_id)
+            return read_bronze(spark, paths["bronze"]).count()
         if step == "silver":
             return write_silver(read_bronze(spark, paths["bronze"]), policy, paths["silver"])
         silver = read_silver(spark, paths["silver"])

@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outlay import schemas
-from outlay.operators.ingest import quarantine_summary
+from outlay.operators.ingest import batch_rows, quarantine_summary
 from outlay.plans import inputs
 from outlay.plans.catalog import load_cashback_policy, load_reference_tables
-from outlay.plans.ingest import ingest_card_feed, read_bronze, upsert_bronze_by_id
+from outlay.plans.ingest import append_card_batches, ingest_card_feed, read_bronze, read_bronze_by_id, upsert_bronze_by_id
 from outlay.plans.sql_fragments import ISO_DATE, with_views
 from outlay.sources.sinks import append_with_new_columns, create_database, save_table
 from outlay.sources.tables import read_source, table_scan as scan_source
@@ -44,8 +44,21 @@ def table_scan(spark: SparkSession, tables: str) -> DataFrame:
 def bronze_daily_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """Append the day's valid rows to bronze, quarantine the rest; return this load's rows."""
     root = new_workspace(spark, "bronze")
-    ingest_card_feed(inputs.card_feed(spark, tables), f"{root}/bronze", f"{root}/quarantine", "load-1")
-    return read_bronze(spark, f"{root}/bronze", "load-1")
+    # Every run is a load of its own; only a resumed one would pass its old id.
+    load_id = f"load-{uuid.uuid4().hex}"
+    ingest_card_feed(inputs.card_feed(spark, tables), f"{root}/bronze", f"{root}/quarantine", load_id)
+    return read_bronze(spark, f"{root}/bronze", load_id)
+
+
+def bronze_append(spark: SparkSession, tables: str) -> DataFrame:
+    """Append all card batches to bronze, then the latest once more, as a rerun of its day does."""
+    path = f"{new_workspace(spark, 'bronze-append')}/bronze"
+    batches = read_source(spark, tables, "card_batches")
+    append_card_batches(batches, path)
+    latest = batches.agg(F.max("batch_date")).first()[0]
+    append_card_batches(batches.where(F.col("batch_date") == F.lit(latest)), path)
+    columns = batch_rows(batches)
+    return spark.read.schema(columns.schema).parquet(path).select(*columns.columns)
 
 
 def bronze_upsert_by_id(spark: SparkSession, tables: str) -> DataFrame:
@@ -56,7 +69,7 @@ def bronze_upsert_by_id(spark: SparkSession, tables: str) -> DataFrame:
     upsert_bronze_by_id(spark, feed.where(~_before_split()), table, quarantine, "late")
     upsert_bronze_by_id(spark, feed.where(_before_split()), table, quarantine, "early")
     upsert_bronze_by_id(spark, feed, table, quarantine, "all")
-    return spark.read.schema(schemas.BRONZE).parquet(table)
+    return read_bronze_by_id(spark, table)
 
 
 def ingest_quarantine_summary(spark: SparkSession, tables: str) -> DataFrame:
@@ -110,6 +123,13 @@ _BRONZE_COLS = (
 )
 TABLE_SCAN_SQL = "SELECT * FROM card_txns"
 BRONZE_SQL = with_views("SELECT * FROM bronze", "bronze")
+BRONZE_APPEND_SQL = """WITH runs AS (
+  SELECT * FROM card_batches
+  UNION ALL SELECT * FROM card_batches WHERE batch_date = (SELECT max(batch_date) FROM card_batches))
+SELECT transaction_id, employee, company, department, category, merchant,
+       round_even(CAST(CAST(amount AS VARCHAR) AS DECIMAL(18, 6)), 2)::DOUBLE AS amount,
+       batch_date AS date, 'transaction' AS type
+FROM runs"""
 SCHEMA_MERGE_SQL = with_views(
     "SELECT "
     + _BRONZE_COLS.replace(

@@ -81,6 +81,19 @@ TOOL_PRICES = _struct(("tool", StringType()), ("monthly_price", LongType()))
 
 TOOL_ASSIGNMENTS = _struct(("department", StringType()), ("tool", StringType()))
 
+CARD_BATCHES = _struct(
+    ("transaction_id", StringType()),
+    ("batch_date", DateType()),
+    ("employee", StringType()),
+    ("company", StringType()),
+    ("department", StringType()),
+    ("category", StringType()),
+    ("merchant", StringType()),
+    ("amount", DoubleType()),
+)
+
+BILLING_RUNS = _struct(("run_id", LongType()), ("as_of", DateType()), ("months_back", LongType()))
+
 # Input tables by name.
 SOURCES: dict[str, StructType] = {
     "card_txns": CARD_TXNS,
@@ -91,6 +104,8 @@ SOURCES: dict[str, StructType] = {
     "cashback_policy": CASHBACK_POLICY,
     "tool_prices": TOOL_PRICES,
     "tool_assignments": TOOL_ASSIGNMENTS,
+    "card_batches": CARD_BATCHES,
+    "billing_runs": BILLING_RUNS,
 }
 
 # Bronze: valid card rows with a typed date and a rounded amount.

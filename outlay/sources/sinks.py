@@ -14,6 +14,15 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
+def _gathered(df: DataFrame, partition_by: Sequence[str] | None) -> DataFrame:
+    """``df`` with the rows of one partition in few tasks, and those of a large one in more.
+
+    The number of files then follows the size of the data. Rows are counted
+    after this step, as the count of an empty result is lost before it.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def _writer(df: DataFrame, mode: str, partition_by: Sequence[str] | None, fmt: str):
     writer = df.write.format(fmt).mode(mode)
     if partition_by:
@@ -40,7 +49,7 @@ def write_path(
     With ``dynamic_partitions`` an overwrite replaces only the partitions
     present in ``df`` and leaves every other partition as it is.
     """
-    counted, observation = count_rows_of(df)
+    counted, observation = count_rows_of(_gathered(df, partition_by))
     writer = _writer(counted, mode, partition_by, fmt)
     if dynamic_partitions:
         writer = writer.option("partitionOverwriteMode", "dynamic")
@@ -61,7 +70,7 @@ def save_table(
     In overwrite mode the table's whole contents and its schema are replaced,
     partitions absent from ``df`` included.
     """
-    counted, observation = count_rows_of(df)
+    counted, observation = count_rows_of(_gathered(df, partition_by))
     _writer(counted, mode, partition_by, fmt).option("path", path).saveAsTable(table)
     return int(observation.get.get("rows", 0))
 
@@ -93,11 +102,17 @@ def append_with_new_columns(spark: SparkSession, df: DataFrame, table: str) -> i
 
 
 def path_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
-    """True when a readable table of the format exists at ``path``."""
+    """True when a table of the format exists at ``path``.
+
+    False only for a missing folder or one without data files, as a write
+    that never finished leaves it; any other problem is raised.
+    """
     try:
         spark.read.format(fmt).load(path).schema
         return True
-    except AnalysisException:
+    except AnalysisException as problem:
+        if problem.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return False
 
 

@@ -17,6 +17,8 @@ TABLES = (
     "cashback_policy",
     "tool_prices",
     "tool_assignments",
+    "card_batches",
+    "billing_runs",
 )
 
 

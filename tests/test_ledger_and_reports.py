@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from outlay import schemas
-from outlay.operators import anomalies, cashback, ledger, reports, sampling
+from outlay.operators import anomalies, cashback, design, ledger, reports, sampling
+from outlay.plans.ingest import read_bronze_by_id, upsert_bronze_by_id
 
 LEDGER_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.LEDGER.fields)
 
@@ -108,21 +109,44 @@ def test_month_starts_and_trailing_months(spark):
     assert ledger.trailing_month_range("2025-02-10", 3) == (dt.date(2024, 12, 1), dt.date(2025, 2, 1))
 
 
-def test_roster_and_charges_with_shipped_constants(spark):
-    prices = spark.createDataFrame(
-        [("t1", 120), ("t2", 80), ("t3", 150), ("t4", 4000), ("t5", 10000), ("t6", 100)],
-        "tool string, monthly_price bigint",
-    )
-    pairs = [("Engineering", t) for t in ("t1", "t2", "t4", "t5")] + [
-        ("Marketing", t) for t in ("t1", "t6", "t3")] + [("Sales", "t2"), ("Sales", "t1")] + [
-        (d, t) for d in ("Finance", "HR") for t in ("t1", "t6")]
-    assignments = spark.createDataFrame(pairs, "department string, tool string")
-    companies = spark.createDataFrame([(i, f"company {i}") for i in range(8)], "company_id bigint, company_name string")
+def test_roster_pairs_every_company_with_every_assignment(spark):
+    prices = spark.createDataFrame([("chat", 7), ("wiki", 30)], "tool string, monthly_price bigint")
+    assignments = spark.range(120_000).selectExpr("concat('team ', id) as department", "if(id % 3 = 0, 'chat', 'wiki') as tool")
+    companies = spark.createDataFrame([(1, "one"), (2, "two")], "company_id bigint, company_name string")
     roster = ledger.subscription_roster(companies, assignments, prices)
-    assert roster.count() == 104
-    charges = ledger.recurring_charges(roster, "2025-01-01", "2025-06-30")
-    agg = charges.agg(F.count(F.lit(1)), F.sum("amount"), F.countDistinct("transaction_id")).first()
-    assert tuple(agg) == (624, 730080.0, 624)
+    assert tuple(roster.agg(F.count("*"), F.sum("monthly_price")).first()) == (240_000, 2 * (40_000 * 7 + 80_000 * 30))
+
+
+def test_charge_ids_differ_where_names_hold_the_separator(spark):
+    roster = spark.createDataFrame(
+        [("a|b", "c", "t", 1), ("a", "b|c", "t", 1), ("a\\", "b|c", "t", 1)],
+        "company string, department string, tool string, monthly_price bigint",
+    )
+    charges = ledger.recurring_charges(roster, "2025-01-01", "2025-01-31")
+    assert charges.select("transaction_id").distinct().count() == 3
+
+
+def test_means_are_rounded_once(spark):
+    rows = spark.range(100_000).selectExpr("'m' as category", "if(id < 49999, 0.01D, 0D) as amount")
+    assert design.category_baseline(rows).first()["mean_amount"] == 0.0
+    rows = spark.createDataFrame([("m", -0.01), ("m", 0.0)], "category string, amount double")
+    assert design.category_baseline(rows).first()["mean_amount"] == -0.01
+
+
+def test_a_failed_merge_leaves_the_stored_table(spark, tmp_path):
+    feed = lambda *ids: spark.createDataFrame(
+        [(i, 1.0, "2025-01-01") for i in ids], "transaction_id string, amount double, date string"
+    ).selectExpr(*[
+        f.name if f.name in ("transaction_id", "amount", "date") else f"cast(null as {f.dataType.simpleString()}) as {f.name}"
+        for f in schemas.CARD_TXNS.fields
+    ])
+    table, bad = str(tmp_path / "table"), str(tmp_path / "quarantine")
+    assert upsert_bronze_by_id(spark, feed("1", "2"), table, bad, "a") == 2
+    broken = feed("3").withColumn("employee", F.raise_error(F.lit("lost input")).cast("string"))
+    with pytest.raises(Exception, match="lost input"):
+        upsert_bronze_by_id(spark, broken, table, bad, "b")
+    assert read_bronze_by_id(spark, table).count() == 2
+    assert upsert_bronze_by_id(spark, feed("3"), table, bad, "b") == 3
 
 
 def test_unpriced_tool_fails(spark):

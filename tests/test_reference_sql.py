@@ -25,6 +25,8 @@ CASES = {
     "reference_tables_load": (sq.reference_tables_load, sq.REFERENCE_TABLES_LOAD_SQL, False),
     "cashback_policy_load": (sq.cashback_policy_load, sq.CASHBACK_POLICY_LOAD_SQL, False),
     "bronze_daily_ingest": (sq.bronze_daily_ingest, sq.BRONZE_SQL, False),
+    "bronze_append": (sq.bronze_append, sq.BRONZE_APPEND_SQL, False),
+    "trailing_month_starts": (lq.trailing_month_starts, lq.TRAILING_MONTH_STARTS_SQL, False),
     "bronze_upsert_by_id": (sq.bronze_upsert_by_id, sq.UPSERT_BY_ID_SQL, False),
     "ingest_quarantine_summary": (sq.ingest_quarantine_summary, sq.QUARANTINE_SUMMARY_SQL, False),
     "silver_enrich": (xq.silver_enrich, xq.SILVER_SQL, False),

@@ -106,7 +106,7 @@ def test_plan_uses_band_join_without_nested_loop(spark):
     plan = _plan(spark, "pocock")
     matched = sequential.match_checkpoint(sequential.txn_number(_silver(spark)), plan)
     physical = matched._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in physical
+    assert "BroadcastHashJoin" in physical or "SortMergeJoin" in physical
     assert "NestedLoop" not in physical
 
 
