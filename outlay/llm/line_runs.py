@@ -67,11 +67,12 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     count as one document.
     """
     scratch = Scratch(docs.sparkSession, "line-runs")
-    texts = docs.select(document_key().alias("key"), F.split("text", "\n").alias("lines")).dropDuplicates(["key"])
-    lines = texts.select("key", F.posexplode("lines").alias("line", "of")).select(
+    lines = docs.select(document_key().alias("key"), F.posexplode(F.split("text", "\n")).alias("line", "of")).select(
         "key", "line", F.xxhash64("of").alias("name"), F.regexp_count("of", F.lit(r"\S+")).alias("words")
     )
-    runs = scratch.store(_qualifying_runs(lines.where("words > 0"), min_words))
+    # Only hashes are shuffled; repeated rows then leave one line for each place.
+    lines = lines.where("words > 0").repartition("key").dropDuplicates(["key", "line"])
+    runs = scratch.store(_qualifying_runs(lines, min_words))
     first = runs.groupBy("name").agg(F.min(F.struct("key", "start", "stop")).alias("first"), F.count("*").alias("n"))
     later = runs.join(first.where("n > 1"), "name")
     same = F.col("key") == F.col("first.key")
@@ -103,7 +104,8 @@ def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataF
     cuts = repeated_lines(docs, min_words).withColumnRenamed("key", "cut_key")
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col("text"), document_key().alias("key"))
     lines = F.split("text", "\n")
-    joined = rows.join(cuts, F.col("key") == F.col("cut_key"), "left").withColumn("lines", F.when(F.col("cuts").isNotNull(), lines))
+    # The cuts grow with the documents, so both sides are sorted at any size.
+    joined = rows.join(cuts.hint("merge"), F.col("key") == F.col("cut_key"), "left").withColumn("lines", F.when(F.col("cuts").isNotNull(), lines))
     # What stands before each cut, then what follows the last one.
     kept = F.flatten(
         F.transform(
