@@ -26,33 +26,58 @@ SEQUENCE_TOKENS = 4096
 END_OF_TEXT = 1
 ISLAND = 2048
 POPULATION, GENERATIONS = 4, 12
-_CACHED = 400_000
+
+# Entries of the two tables below in each Python worker, about 200 bytes each.
+_WORDS, _STEMS = 300_000, 600_000
+_ENDINGS = ".,;:!?%#*&$"
 
 
 @lru_cache(maxsize=1)
 def _tokenizer(path: str):
-    """The tokenizer and the ids of words met so far, once per Python worker."""
+    """The tokenizer, and the ids of words and of their parts met so far, once per Python worker."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
-    return Tokenizer.from_file(path), {"": b""}
+    return Tokenizer.from_file(path), {}, {}
+
+
+def _parts(word: str) -> tuple[str, str]:
+    """A word without the marks that follow its last letter, and those marks.
+
+    The tokenizer splits between a letter and a mark with no letter after it,
+    and lower-cases. Only endings after a letter are cut off.
+    """
+    stem = word.rstrip(_ENDINGS)
+    if not stem or not stem[-1].isalpha():
+        stem = word
+    return stem.lower() if stem.isalpha() and stem.isascii() else stem, word[len(stem) :]
 
 
 def token_bytes(texts: list[str | None], path: str) -> list[bytes]:
     """The texts' ids as little-endian unsigned 32-bit integers.
 
-    The tokenizer must drop white space and never join what it separates, so
-    that words between blanks or line ends can be encoded one by one.
+    The tokenizer must lower-case, drop white space and never join what white
+    space separates or letters with marks after them, so that each part of a
+    word is encoded once.
     """
-    tokenizer, known = _tokenizer(path)
-    if len(known) > _CACHED:
-        known.clear()
-        known[""] = b""
+    tokenizer, words, stems = _tokenizer(path)
+    if len(words) > _WORDS:
+        words.clear()
+    if len(stems) > _STEMS:
+        stems.clear()
     split = [(text or "").replace("\n", " ").split(" ") for text in texts]
-    new = list({word for words in split for word in words if word not in known})
-    for word, encoded in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-        known[word] = np.array(encoded.ids, dtype="<u4").tobytes()
-    return [b"".join(map(known.__getitem__, words)) for words in split]
+    parts = {word: _parts(word) for word in set().union(*split) if word not in words}
+    new = list({part for both in parts.values() for part in both if part not in stems})
+    # Lower-case ASCII letters are one pre-token as they stand, which the model takes directly.
+    plain = [part for part in new if part.isascii() and part.isalpha() and part.islower()]
+    for part in plain:
+        stems[part] = np.array([token.id for token in tokenizer.model.tokenize(part)], dtype="<u4").tobytes()
+    new = [part for part in new if part not in stems]
+    for part, encoded in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+        stems[part] = np.array(encoded.ids, dtype="<u4").tobytes()
+    for word, (stem, ending) in parts.items():
+        words[word] = stems[stem] + stems[ending] if ending else stems[stem]
+    return [b"".join(map(words.__getitem__, own)) for own in split]
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer_path: str, limit: int = SEQUENCE_TOKENS) -> DataFrame:
