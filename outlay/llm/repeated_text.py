@@ -175,9 +175,11 @@ def without_repeated_text(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         long.groupBy("digest").agg(F.count("*").alias("rows"), F.min("doc_id").alias("first_id"), F.first(F.octet_length("text")).alias("n"))
     )
     found = scratch.store(long.select("digest", "text").mapInArrow(_anchored(window), "digest binary, at long, gram long"))
+    # Copies of a text hold the same places, which count once.
+    found_once = found.distinct()
     place = F.struct("digest", "at")
-    grams = found.groupBy("gram").agg(F.min(place).alias("one"), F.max(place).alias("other"), F.count("*").alias("held"))
-    repeated = found.join(grams.where("one != other").select("gram", "held"), "gram").groupBy("digest").agg(
+    grams = found_once.groupBy("gram").agg(F.min(place).alias("one"), F.max(place).alias("other"), F.count("*").alias("held"))
+    repeated = found_once.join(grams.where("one != other").select("gram", "held"), "gram").groupBy("digest").agg(
         F.collect_set(F.struct("at", "gram", "held")).alias("places")
     )
     # Copies of a text have the same anchors, so one row stands for them.
