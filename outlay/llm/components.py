@@ -7,6 +7,13 @@ from pyspark.sql import DataFrame, functions as F
 from outlay.llm.scratch import Scratch
 
 
+def _all_hang_on_roots(edges: DataFrame) -> bool:
+    """Whether every node has one root, and no root hangs on another."""
+    ends = edges.select(F.col("node").alias("end"), F.lit(1).alias("up")).union(edges.select("root", F.lit(0)))
+    counted = ends.groupBy("end").agg(F.sum("up").alias("roots"), F.min("up").alias("least"))
+    return counted.where("roots > 1 or (roots = 1 and least = 0)").count() == 0
+
+
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """For every node of the edges (a, b): node, root, where root is the component's smallest node.
 
@@ -17,12 +24,7 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     current = scratch.store(
         edges.where("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct()
     )
-    state = None
-    while True:
-        sums = current.agg(F.count("*").alias("n"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)")).alias("h")).first()
-        if tuple(sums) == state:
-            return current
-        state = tuple(sums)
+    while not _all_hang_on_roots(current):
         both = current.union(current.select("root", "node"))
         least = both.groupBy("node").agg(F.min("root").alias("low")).select("node", F.least("node", "low").alias("low"))
         large = both.join(least, "node").where("root > node").select(F.col("root").alias("node"), F.col("low").alias("root"))
@@ -31,3 +33,4 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
         following = scratch.store(small.union(low).distinct())
         scratch.drop(current)
         current = following
+    return current

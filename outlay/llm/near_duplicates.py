@@ -188,10 +188,12 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
         .join(candidates.select("node").distinct(), "node", "left_semi")
     )
 
-    groups = candidates.select("node", F.col("node").alias("root")).distinct()
-    links = None
+    joined = None
     for turn in range(HUB_ROUNDS + 1):
-        placed = candidates.join(groups, "node")
+        if joined is None:
+            placed = candidates.withColumn("root", F.col("node"))
+        else:
+            placed = candidates.join(joined, "node", "left").withColumn("root", F.coalesce("root", "node"))
         if turn < HUB_ROUNDS:
             # The hubs of a bucket change from round to round; small buckets have fewer.
             picked = [F.min(F.struct(F.xxhash64("node", F.lit(HUBS * turn + i)), "node", "root", "n")) for i in range(HUBS)]
@@ -217,12 +219,11 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
         possible = (F.col("root_a") != F.col("root_b")) & close
         pairs = pairs.where(possible & _may_be_similar(percent) if turn == HUB_ROUNDS else possible)
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        found = _links(pairs, sets, percent)
-        links = scratch.store(found if links is None else links.union(found))
-        joined = connected_components(links, scratch)
-        groups = candidates.select("node").distinct().join(joined, "node", "left").select(
-            "node", F.coalesce("root", "node").alias("root")
-        )
+        links = _links(pairs, sets, percent)
+        # What earlier turns joined already hangs on its roots, so only new links are left to settle.
+        earlier, joined = joined, connected_components(links if joined is None else links.union(joined), scratch)
+        if earlier is not None:
+            scratch.drop(earlier)
     scratch.drop(sets, candidates)
 
     rooted = sketched.join(joined, "node", "left").select("key", "n_shingles", F.coalesce("root", "node").alias("root"))
