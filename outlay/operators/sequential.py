@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from outlay import schemas
-from outlay.sources.workspace import shared_root
+from outlay.sources.sinks import write_path
+from outlay.sources.workspace import new_workspace, shared_root
 
 ARMS = ("A", "B")
 BOUNDARY_COLUMNS = ["information_frac", "efficacy_z", "futility_z", "harm_z"]
@@ -22,6 +23,44 @@ LOOK_KEYS = ["category", "checkpoint_num"]
 NUMBERING_ORDER = ["category", "experiment_group", "date", "transaction_id"]
 
 
+def _stored(small: DataFrame, label: str) -> DataFrame:
+    """``small`` as a written table: Spark then knows its size before it plans a join,
+    and can broadcast it instead of moving the rows on the other side."""
+    path = new_workspace(small.sparkSession, label)
+    write_path(small, path)
+    return small.sparkSession.read.schema(small.schema).parquet(path)
+
+
+def rows_up_to_last_look(silver: DataFrame, plan: DataFrame) -> DataFrame:
+    """The rows of ``silver`` that can enter a look of ``plan``.
+
+    Rows are counted per arm and day. Once the days before a day hold as many
+    rows as the arm's last look needs, that day and all later ones belong to
+    no look, so they need no sorting and numbering. Categories without a plan
+    have no looks at all.
+    """
+    arm = F.struct("category", "experiment_group")
+    last = plan.groupBy("category").agg(F.max("transactions_req").alias("_last"))
+    before = Window.partitionBy("_arm").orderBy(F.col("date").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    until = (
+        silver.groupBy(arm.alias("_arm"), "date")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .select("_arm", "_arm.category", "date", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_earlier"))
+        .join(last, "category")
+        .where("_earlier < _last")
+        .groupBy("_arm")
+        .agg(F.max("date").alias("_until"))
+    )
+    return (
+        silver.withColumn("_arm", arm)
+        .join(_stored(until, "last-look-dates"), "_arm")
+        .where(F.col("date").isNull() | (F.col("date") <= F.col("_until")))
+        .drop("_arm", "_until")
+    )
+
+
 def txn_number(silver: DataFrame) -> DataFrame:
     """Number rows 1, 2, ... within (category, experiment_group) by date, then id.
 
@@ -75,7 +114,7 @@ def txn_number(silver: DataFrame) -> DataFrame:
             F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"),
         )
     )
-    return placed.join(offsets, ["_arm", "_part"]).select(
+    return placed.join(_stored(offsets, "arm-offsets"), ["_arm", "_part"]).select(
         "transaction_id",
         "category",
         "experiment_group",
@@ -195,6 +234,7 @@ def sequential_decision(df: DataFrame) -> DataFrame:
 def sequential_results(silver: DataFrame, plan: DataFrame) -> DataFrame:
     """Decision per category and look that holds rows, ordered by category and look."""
     plan = plan.select(*LOOK_KEYS, "transactions_req", *BOUNDARY_COLUMNS)
-    with_plan = attach_boundaries(match_checkpoint(txn_number(silver), plan), plan)
+    numbered = txn_number(rows_up_to_last_look(silver, plan))
+    with_plan = attach_boundaries(match_checkpoint(numbered, plan), plan)
     decided = sequential_decision(z_statistic(pivot_arms(arm_stats(with_plan))))
     return decided.select(*schemas.RESULTS_COLUMNS).orderBy(*LOOK_KEYS)

@@ -31,15 +31,12 @@ def latest_delivery_rows(feed: DataFrame, suffix: str = DELIVERY_SUFFIX) -> Data
 def latest_csv_path(spark: SparkSession, directory: str, suffix: str = DELIVERY_SUFFIX) -> str | None:
     """Path of the file or folder directly below ``directory`` with the greatest
     name ending in ``suffix``, or None when there is none."""
-    listing = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", f"*{suffix}")
-        .option("recursiveFileLookup", "false")
-        .load(directory)
-        .select("path")
-    )
-    row = listing.agg(F.max("path").alias("path")).first()
-    return row["path"] if row else None
+    folder = spark._jvm.org.apache.hadoop.fs.Path(directory)
+    storage = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    paths = {entry.getPath().getName(): entry.getPath().toString() for entry in storage.listStatus(folder)}
+    # Names with these first characters are unfinished or internal to Spark.
+    names = [name for name in paths if name.endswith(suffix) and name[0] not in "._"]
+    return paths[max(names)] if names else None
 
 
 def latest_csv_scan(spark: SparkSession, directory: str, schema: StructType) -> DataFrame:

@@ -102,6 +102,27 @@ def test_numbering_spreads_a_block_of_copies(spark):
     assert keys == sorted(keys)
 
 
+def test_only_days_that_reach_a_look_are_numbered(spark):
+    # Made-up rows: a hot day, days out of order, a missing date, a missing arm and a category without a plan.
+    days = [dt.date(2025, 1, 1 + d) for d in (3, 0, 1, 1, 1, 2, 9, 8)]
+    rows = [(f"{i:03d}", "Meals", "AB"[i % 2], days[i // 2 % len(days)], float(i % 13)) for i in range(64)]
+    rows += [("none", "Meals", "A", None, 50.0), ("no-arm", "Meals", None, days[0], 7.0), ("t", "Travel", "A", days[0], 1.0)]
+    df = spark.createDataFrame(
+        rows, "transaction_id string, category string, experiment_group string, date date, amount double"
+    )
+    plan = _plan(spark, "pocock")
+    kept = sequential.rows_up_to_last_look(df, plan)
+    # The first day holds 4 rows of each arm and the second 12, which passes the last target of 10.
+    assert {r.date for r in kept.where("experiment_group is not null").collect()} == {None, days[1], days[2]}
+    window = Window.partitionBy("category", "experiment_group").orderBy("date", "transaction_id")
+    numbered = df.withColumn("txn_number", F.row_number().over(window))
+    looks = sequential.attach_boundaries(sequential.match_checkpoint(numbered, plan), plan)
+    plain = sequential.sequential_decision(sequential.z_statistic(sequential.pivot_arms(sequential.arm_stats(looks))))
+    results = sequential.sequential_results(df, plan)
+    assert results.count() == 5
+    assert results.collect() == plain.select(*results.columns).orderBy("category", "checkpoint_num").collect()
+
+
 def test_plan_uses_band_join_without_nested_loop(spark):
     plan = _plan(spark, "pocock")
     matched = sequential.match_checkpoint(sequential.txn_number(_silver(spark)), plan)

@@ -51,6 +51,15 @@ def test_latest_csv_file_by_name(spark):
     assert [r.file for r in rows] == ["x_9.csv"]
 
 
+def test_latest_csv_delivery_may_be_a_folder(spark):
+    folder = _scratch()
+    assert files.latest_csv_path(spark, folder) is None
+    for month in ("2025-06", "2025-07"):
+        sinks.export_csv(spark.createDataFrame([(month,)], "month string"), os.path.join(folder, f"monthly_{month}.csv"))
+    rows = files.latest_csv_scan(spark, folder, "month string").collect()
+    assert [r.month for r in rows] == ["2025-07"]
+
+
 def test_latest_delivery_rows_without_candidates(spark):
     feed = spark.createDataFrame([("a.txt", 1, None, "c", "d", "Software", "t", 1, "2025-01-01", "subscription")],
                                  schemas.SUBSCRIPTION_FEED)
