@@ -282,6 +282,12 @@ GROUP BY merchant ORDER BY amount DESC, merchant ASC LIMIT 10""",
 DISTINCT_DEPARTMENTS_SQL = with_views(
     "SELECT DISTINCT department AS value FROM enriched WHERE department IS NOT NULL", "enriched"
 )
+DISTINCT_COMPANIES_SQL = with_views(
+    "SELECT DISTINCT company AS value FROM enriched WHERE company IS NOT NULL", "enriched"
+)
+DISTINCT_ARMS_SQL = with_views(
+    "SELECT DISTINCT experiment_group AS value FROM gold WHERE experiment_group IS NOT NULL", "gold"
+)
 DATE_BOUNDS_SQL = with_views(
     "SELECT min(date) AS min_date, max(date) AS max_date FROM enriched", "enriched"
 )

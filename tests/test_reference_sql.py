@@ -46,6 +46,8 @@ CASES = {
     "violations_by_department": (lq.violations_by_department, lq.VIOLATIONS_BY_DEPARTMENT_SQL, False),
     "top_merchants": (lq.top_merchants, lq.TOP_MERCHANTS_SQL, True),
     "distinct_values": (lq.distinct_departments, lq.DISTINCT_DEPARTMENTS_SQL, False),
+    "distinct_companies": (lq.distinct_companies, lq.DISTINCT_COMPANIES_SQL, False),
+    "distinct_arms": (lq.distinct_arms, lq.DISTINCT_ARMS_SQL, False),
     "date_bounds": (lq.date_bounds, lq.DATE_BOUNDS_SQL, False),
     "filter_members": (lq.filter_members, lq.FILTER_MEMBERS_SQL, False),
     "filter_date_range": (lq.filter_date_range, lq.FILTER_DATE_RANGE_SQL, False),
