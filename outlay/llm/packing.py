@@ -5,7 +5,9 @@ filled bins of one parent into the other, removes the bins there that hold
 the same documents, and puts the displaced documents where they fit best.
 Documents are dealt to islands of bounded size, each evolved in a task of its
 own. After every epoch the well-filled bins, the elite, stay as they are, and
-the documents of all others migrate to fewer islands, until one is left.
+the documents of all others migrate to fewer islands. When most documents would
+migrate, more epochs would not fill their bins either, so from then on only the
+emptiest bin of each island is emptied. The last island keeps all its bins.
 """
 
 from __future__ import annotations
@@ -25,6 +27,8 @@ from outlay.llm.scratch import Scratch
 SEQUENCE_TOKENS = 4096
 END_OF_TEXT = 1
 ISLAND = 2048
+# Bins that an epoch keeps.
+ELITE, ALL_BUT_EMPTIEST, ALL = range(3)
 POPULATION, GENERATIONS = 4, 12
 
 # Entries of the two tables below in each Python worker, about 200 bytes each.
@@ -153,7 +157,7 @@ def evolved_bins(lengths: list[int], limit: int, seed: int) -> Bins:
     return min(population, key=lambda bins: (len(bins), -fullness(bins)))
 
 
-def _island(limit: int, last: bool, epoch: int):
+def _island(limit: int, keep: int, epoch: int):
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by([("doc_id", "ascending"), ("piece", "ascending"), ("ids_crc32", "ascending")])
         lengths = table["length"].to_pylist()
@@ -161,10 +165,12 @@ def _island(limit: int, last: bool, epoch: int):
         bins = evolved_bins(lengths, limit, seed=island)
         sequence = np.full(len(lengths), -1)
         offset = np.zeros(len(lengths), dtype=np.int64)
+        filled = [sum(lengths[i] for i in own) for own in bins]
+        emptiest = filled.index(min(filled))
         for k, own in enumerate(bins):
             at = 0
             # The elite: bins with less than a hundredth left over.
-            if last or 100 * sum(lengths[i] for i in own) > 99 * limit:
+            if keep == ALL or (keep == ALL_BUT_EMPTIEST and k != emptiest) or 100 * filled[k] > 99 * limit:
                 for i in own:
                     sequence[i], offset[i] = k, at
                     at += lengths[i]
@@ -186,16 +192,20 @@ def packed_pieces(pieces: DataFrame, limit: int = SEQUENCE_TOKENS, island: int =
         "*", F.monotonically_increasing_id().alias("sequence_id"), F.lit(0).cast("long").alias("offset")
     )
     left, epoch = pieces.where(F.col("length") < limit), 0
-    islands = max(1, -(-left.count() // island))
+    count, keep = left.count(), ELITE
     while True:
-        last = islands == 1
+        islands = max(1, -(-count // island))
+        if islands == 1:
+            keep = ALL
         spread = F.xxhash64(F.monotonically_increasing_id(), F.lit(epoch))
         dealt = left.withColumn("island", F.pmod(spread, F.lit(islands)))
         settled = scratch.store(
-            dealt.groupBy("island").applyInArrow(_island(limit, last, epoch), f"{fields}, sequence_id long, offset long")
+            dealt.groupBy("island").applyInArrow(_island(limit, keep, epoch), f"{fields}, sequence_id long, offset long")
         )
         done = done.union(settled.where("sequence_id < 0"))
-        if last:
+        if keep == ALL:
             return done
         left, epoch = settled.where("sequence_id = 0").select(pieces.columns), epoch + 1
-        islands = min(islands - 1, max(1, -(-left.count() // island)))
+        before, count = count, left.count()
+        # A quarter of the pieces at least must settle in each epoch, so there are few.
+        keep += 4 * count > 3 * before

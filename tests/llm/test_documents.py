@@ -11,7 +11,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from outlay.llm import queries
+from outlay.llm import packing, queries
 from outlay.llm.decontamination import benchmark_hits
 from outlay.llm.language_id import UNKNOWN, identify_languages, train_language_model
 from outlay.llm.license_scan import license_blocks
@@ -259,6 +259,27 @@ def test_packing_keeps_every_token(spark, odd_texts):
     assert len(sequences) <= least + 2
 
 
+def test_islands_stay_small_when_bins_cannot_be_filled(spark, monkeypatch):
+    whole, epochs = packing._island, []
+
+    def watched(*settings):
+        epochs.append(settings)
+        run = whole(*settings)
+
+        def one(table):
+            assert table.num_rows <= 100
+            return run(table)
+
+        return one
+
+    monkeypatch.setattr(packing, "_island", watched)
+    lengths = [300] * 900 + [200] * 100
+    pieces = spark.createDataFrame([(i, 0, 0, n, i) for i, n in enumerate(lengths)], "doc_id long, piece int, start long, length long, ids_crc32 long")
+    rows = packed_pieces(pieces, limit=512, island=50).collect()
+    assert sorted(r.doc_id for r in rows) == list(range(1000)) and len(epochs) <= 3
+    assert len({r.sequence_id for r in rows}) == 900
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = frame(spark, ["x"]).limit(0)
     path = os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER)
