@@ -39,6 +39,8 @@ ENDED_BY = {
     **dict.fromkeys(_ROWS, (_CELLS | _ROWS | {"tr", "caption"}, frozenset(["table"]))),
     "body": (frozenset(["head"]), frozenset()),
 }
+# All else that stands directly in a head ends it.
+IN_HEAD = frozenset("base basefont bgsound link meta title noscript noframes style script template".split())
 # End tags don't reach through these.
 SCOPES = frozenset("table td th caption template html".split())
 
@@ -70,13 +72,18 @@ def elements(html: str) -> Iterator[tuple[str, str, str]]:
         found = _MARKUP.search(html, at)
         start = found.start() if found else end
         if start > at:
-            yield "text", unescape(html[at:start]), ""
+            text = unescape(html[at:start])
+            if opened and opened[-1] == "head" and text.strip(" \t\n\f\r"):
+                yield from closed(len(opened) - 1)
+            yield "text", text, ""
         if not found:
             break
         at = found.end()
         tag = (found[2] or "").lower()
         if not tag:
             continue
+        if opened and opened[-1] == "head" and tag not in IN_HEAD and (not found[1] or tag == "br"):
+            yield from closed(len(opened) - 1)
         if found[1]:
             if tag == "br":
                 yield from (("start", "br", ""), ("end", "br", ""))

@@ -60,6 +60,9 @@ def test_suffix_order_and_common_prefixes():
         ("a<br>b<!-- c --><!doctype x>d < e", "a\nbd < e"),
         ("</p></div><td>loose</td><b>open", "loose open"),
         ("<div>" * 3000 + "deep", "deep"),
+        ("<head><title>T</title><p>Hello", "Hello"),
+        ("<html><head>\n<meta charset=utf-8><style>s</style>\nHello <b>you</b>", "Hello you"),
+        ("<head><noscript><img></noscript><script>x</script></head><p>a<head>b", "ab"),
     ],
 )
 def test_page_layout(html, text):
