@@ -2,7 +2,7 @@
 
 A tree builder follows the markup with a stack of open elements, adds the end
 tags that HTML lets authors leave out, and reports elements and text in tree
-order. The layout turns them into lines: blocks stand apart, list items carry
+order; names inside drawings and formulas begin with svg: and math:. The layout turns them into lines: blocks stand apart, list items carry
 their marks, preformatted text keeps its spaces and table cells are aligned.
 """
 
@@ -18,13 +18,18 @@ from pyspark.sql import DataFrame, functions as F
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
 UNSEEN = frozenset(
-    "head script style template noscript iframe noembed noframes object audio video canvas svg math select datalist title meta link".split()
+    "head script style template noscript iframe noembed noframes object audio video canvas datalist title meta link"
+    " svg:title svg:desc svg:metadata svg:script svg:style"
+    # Not drawn where they stand.
+    " svg:defs svg:symbol svg:clippath svg:mask svg:marker svg:pattern"
+    " math:annotation math:annotation-xml math:mphantom".split()
 )
 # Blocks with an empty line around them, and blocks that only start a new line.
-SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure fieldset hr menu".split())
+SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre xmp blockquote figure fieldset hr menu".split())
 BLOCKS = SPACED | frozenset(
     "html body div section article aside header footer main nav address li dt dd tr caption figcaption form details summary legend center dir".split()
 )
+PREFORMATTED = frozenset("pre xmp".split())
 # A start tag ends these open elements, if no element of the second set stands between.
 _CELLS = frozenset("td th".split())
 _ROWS = frozenset("thead tbody tfoot".split())
@@ -33,6 +38,8 @@ ENDED_BY = {
     "dt": (frozenset("dt dd".split()), frozenset(["dl"])),
     "dd": (frozenset("dt dd".split()), frozenset(["dl"])),
     "option": (frozenset(["option"]), frozenset(["select"])),
+    "optgroup": (frozenset("option optgroup".split()), frozenset(["select"])),
+    **dict.fromkeys("select input textarea".split(), (frozenset(["select"]), frozenset("table td th caption template".split()))),
     "tr": (_CELLS | {"tr", "caption"}, frozenset(["table"])),
     "td": (_CELLS, frozenset("tr table".split())),
     "th": (_CELLS, frozenset("tr table".split())),
@@ -42,30 +49,47 @@ ENDED_BY = {
 # All else that stands directly in a head ends it.
 IN_HEAD = frozenset("base basefont bgsound link meta title noscript noframes style script template".split())
 # End tags don't reach through these.
-SCOPES = frozenset("table td th caption template html".split())
+SCOPES = frozenset("table td th caption template html svg:foreignobject".split())
+# Drawings and formulas have rules of their own, but these parts of them hold HTML,
+HOLD_HTML = frozenset("svg:foreignobject svg:desc svg:title math:mi math:mo math:mn math:ms math:mtext math:annotation-xml".split())
+# and these tags end them.
+END_FOREIGN = frozenset(
+    "b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing menu meta nobr ol p pre"
+    " ruby s small span strong strike sub sup table tt u ul var".split()
+)
+# Their parts stand apart from each other.
+_APART = frozenset("math:mfrac math:mroot math:mtable math:mtr".split())
 
-_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[|<[!?][^>]*>?|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
 _ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
+_UNDRAWN = re.compile(r"(?<![\w-])(?:display\s*=\s*[\"']?none|visibility\s*=\s*[\"']?(?:hidden|collapse))", re.I)
 _HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
 
 
+def _attributes(attributes: str) -> dict[str, str]:
+    return {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(attributes)}
+
+
 def _hidden(tag: str, attributes: str) -> bool:
-    if tag in UNSEEN:
+    if tag in UNSEEN or tag.startswith("svg") and _UNDRAWN.search(attributes):
         return True
     lowered = attributes.lower()
     if "hidden" not in lowered and "style" not in lowered:
         return tag == "dialog" and "open" not in lowered
-    found = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(attributes)}
+    found = _attributes(attributes)
     return "hidden" in found or bool(_HIDING.search(unescape(found.get("style", "")))) or (tag == "dialog" and "open" not in found)
 
 
 def elements(html: str) -> Iterator[tuple[str, str, str]]:
     """("start", tag, attributes), ("end", tag, "") and ("text", text, "") in tree order, every start with its end."""
     opened: list[str] = []
+    # What names in each open element begin with.
+    spaces = [""]
     at, end = 0, len(html)
 
     def closed(down_to: int) -> Iterator[tuple[str, str, str]]:
         while len(opened) > down_to:
+            spaces.pop()
             yield "end", opened.pop(), ""
 
     while at < end:
@@ -81,9 +105,22 @@ def elements(html: str) -> Iterator[tuple[str, str, str]]:
         at = found.end()
         tag = (found[2] or "").lower()
         if not tag:
+            if found[0] == "<![CDATA[":
+                stop = html.find("]]>" if spaces[-1] else ">", at)
+                if spaces[-1]:
+                    yield "text", html[at : stop if stop >= 0 else end], ""
+                at = end if stop < 0 else stop + (3 if spaces[-1] else 1)
             continue
         if opened and opened[-1] == "head" and tag not in IN_HEAD and (not found[1] or tag == "br"):
             yield from closed(len(opened) - 1)
+        if spaces[-1]:
+            if not found[1] and tag in END_FOREIGN or found[1] and tag in ("br", "p"):
+                yield from closed(max(i for i, space in enumerate(spaces) if not space))
+            elif f"{spaces[-1]}{tag}" in opened or not found[1] and tag not in ("svg", "math"):
+                tag = spaces[-1] + tag
+        elif found[1] and tag not in opened:
+            # The end of a part that holds HTML.
+            tag = next((space + tag for space in ("svg:", "math:") if space + tag in HOLD_HTML), tag)
         if found[1]:
             if tag == "br":
                 yield from (("start", "br", ""), ("end", "br", ""))
@@ -110,16 +147,20 @@ def elements(html: str) -> Iterator[tuple[str, str, str]]:
                     last = i
             if last is not None:
                 yield from closed(last)
+        if opened and opened[-1] in _APART:
+            yield "text", " ", ""
         yield "start", tag, found[3]
         if tag in VOID or found[3].endswith("/") and tag not in BLOCKS | RAW:
             yield "end", tag, ""
             continue
         opened.append(tag)
+        spaces.append(f"{tag}:" if tag in ("svg", "math") else "" if tag in HOLD_HTML else spaces[-1])
         if tag in RAW:
             stop = re.compile(rf"</{re.escape(tag)}\b[^>]*>?", re.I).search(html, at)
-            if tag == "textarea":
-                yield "text", unescape(html[at : stop.start() if stop else end]), ""
-            yield "end", opened.pop(), ""
+            if tag in ("textarea", "xmp"):
+                text = html[at : stop.start() if stop else end]
+                yield "text", text if tag == "xmp" else unescape(text), ""
+            yield from closed(len(opened) - 1)
             at = stop.end() if stop else end
     yield from closed(0)
 
@@ -157,6 +198,37 @@ class _Flow:
         self.lines += lines
 
 
+class _Choice:
+    """The options of a select element: a list box shows all, a drop-down menu the selected one."""
+
+    def __init__(self, attributes: str) -> None:
+        found = _attributes(attributes)
+        size = re.match(r"\s*\d+", found.get("size", ""))
+        self.is_list = "multiple" in found or bool(size and int(size[0]) > 1)
+        self.group_disabled = False
+        self.labels: list[str] = []
+        self.selected: int | None = None
+        self.enabled: int | None = None
+
+    def open_group(self, attributes: str) -> None:
+        found = _attributes(attributes)
+        self.group_disabled = "disabled" in found
+        if self.is_list:
+            self.labels.append(unescape(found.get("label", "")))
+
+    def open_option(self, attributes: str) -> None:
+        found = _attributes(attributes)
+        if "selected" in found:
+            self.selected = len(self.labels)
+        if self.enabled is None and not self.group_disabled and "disabled" not in found:
+            self.enabled = len(self.labels)
+        self.labels.append(unescape(found.get("label", "")))
+
+    def shown(self) -> list[str]:
+        at = self.enabled if self.selected is None else self.selected
+        return [label for label in self.labels if label] if self.is_list else [] if at is None else [self.labels[at]]
+
+
 def _aligned(rows: list[list[list[str]]]) -> list[str]:
     """Lines of a table whose cells hold lines of their own; columns as wide as their widest cell but the last."""
     widths: list[int] = []
@@ -176,14 +248,27 @@ def visible_text(html: str | None) -> str:
     """All visible text of a page; empty for null, and never an error for broken markup."""
     flows = [_Flow()]
     tables: list[list[list[list[str]]]] = []
+    choices: list[_Choice] = []
     unseen = 0
     for kind, name, attributes in elements(html or ""):
         flow = flows[-1]
         if kind == "start":
-            if unseen or _hidden(name, attributes):
+            # A menu shows its selected option even if that is hidden in the opened list.
+            in_menu = name == "option" and choices and not choices[-1].is_list
+            if unseen or not in_menu and _hidden(name, attributes):
                 unseen += 1
                 continue
-            if name == "br":
+            if name == "select":
+                choices.append(_Choice(attributes))
+                flows.append(_Flow())
+            elif name == "optgroup" and choices:
+                choices[-1].open_group(attributes)
+            elif name == "option" and choices:
+                choices[-1].open_option(attributes)
+                flows.append(_Flow())
+            elif name == "svg:text":
+                flow.break_line()
+            elif name == "br":
                 if flow.kept:
                     flow.inline.append("\n")
                 else:
@@ -207,11 +292,26 @@ def visible_text(html: str | None) -> str:
                     else:
                         flow.lists[-1] += 1
                         flow.mark = f"{flow.lists[-1]}. "
-                elif name == "pre":
+                elif name in PREFORMATTED:
                     flow.kept += 1
         elif kind == "end":
             if unseen:
                 unseen -= 1
+            elif name == "select":
+                flows.pop()
+                choice = choices.pop()
+                if choice.is_list:
+                    flows[-1].add_lines(choice.shown())
+                else:
+                    flows[-1].inline += [" ", *choice.shown(), " "]
+            elif name == "optgroup" and choices:
+                choices[-1].group_disabled = False
+            elif name == "option" and choices:
+                flow.break_line()
+                text = " ".join(flows.pop().lines)
+                choices[-1].labels[-1] = choices[-1].labels[-1] or text
+            elif name == "svg:text":
+                flow.break_line()
             elif name == "table" and tables:
                 flow.add_lines(_aligned(tables.pop()))
                 flow.gap = 1
@@ -224,7 +324,7 @@ def visible_text(html: str | None) -> str:
                     flow.lists.pop()
                 elif name == "li":
                     flow.mark = ""
-                elif name == "pre":
+                elif name in PREFORMATTED:
                     flow.kept -= 1
         elif not unseen:
             flow.inline.append(name)

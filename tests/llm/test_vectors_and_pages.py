@@ -62,6 +62,14 @@ def test_suffix_order_and_common_prefixes():
         ("<div>" * 3000 + "deep", "deep"),
         ("<head><title>T</title><p>Hello", "Hello"),
         ("<html><head>\n<meta charset=utf-8><style>s</style>\nHello <b>you</b>", "Hello you"),
+        ("<p>so <math><mi>x</mi><mo>=</mo><mfrac><mn>1</mn><mn>2</mn></mfrac><annotation>tex</annotation></math> holds", "so x= 1 2 holds"),
+        ("<svg><title/><defs><text>no</text></defs><g><text>A &amp; B</text><text><![CDATA[C < D]]></text></g></svg>after", "A & B\nC < D\nafter"),
+        ("<svg><desc>no</desc><text display='none'>no</text><foreignObject><p>a<p>b</foreignObject></svg><p>c", "a\n\nb\n\nc"),
+        ("<div><svg><defs><path><p>a</div>b", "a\n\nb"),
+        ("in <select><option>a<option selected hidden>b &lt;<option>c</select> now", "in b < now"),
+        ("<select><option disabled>a<option>b<option>c</select>", "b"),
+        ("<select multiple><optgroup label=g><option>a<option hidden>b<option label=C>c</select>d", "g\na\nC\nd"),
+        ("a<xmp>\n<b>  &amp;\n  c</xmp>d", "a\n\n<b>  &amp;\n  c\n\nd"),
         ("<head><noscript><img></noscript><script>x</script></head><p>a<head>b", "ab"),
     ],
 )
