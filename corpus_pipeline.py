@@ -20,14 +20,14 @@ from outlay.llm.packing import packed_pieces, tokenized_pieces
 from outlay.llm.queries import TOKENIZER
 from outlay.llm.scratch import Scratch
 
-# Below it, the words of a text don't agree on a language.
-LEAST_LANGUAGE_SCORE = 0.5
+# Below it, the words of a text can't be told to be in any language. Texts in several languages stay.
+LEAST_CERTAINTY = 0.5
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents in one of the languages that labelled documents have."""
+    """Documents whose words are in languages that labelled documents have."""
     found = identify_languages(docs, train_language_model(docs))
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select("row.*")
+    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("certainty") >= LEAST_CERTAINTY)).select("row.*")
 
 
 def new_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

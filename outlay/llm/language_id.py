@@ -170,11 +170,12 @@ def _parts(texts: list[str | None]) -> Iterator[tuple[int, int]]:
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` with two columns on top of ``row``, which holds all columns as they came: lang_pred, score.
+    """``docs`` with three columns on top of ``row``, which holds all columns as they came: lang_pred, score, certainty.
 
     ``lang_pred`` is the language with the largest mean probability over the
-    text's words and ``score`` that mean. Null texts and texts without a
-    letter are ``und`` with score 0.
+    text's words and ``score`` that mean. ``certainty`` is the mean of each
+    word's largest probability, so it is high for a text in several languages
+    too. Null texts and texts without a letter are ``und`` with 0 for both.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,7 +192,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
         for batch in batches:
             texts = batch["text"].to_pylist()
-            names, scores = [], []
+            names, scores, certainties = [], [], []
             for a, b in _parts(texts):
                 if len(place) > 500_000:
                     place.clear()
@@ -203,6 +204,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 order = np.argsort(-size, kind="stable")
                 order = order[size[order] > 0]
                 means = np.zeros((b - a, len(model.languages)))
+                certain = np.zeros(b - a)
                 if len(order):
                     longest = size[order]
                     active = np.searchsorted(-longest, -np.arange(longest[0]), side="left")
@@ -213,16 +215,18 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                     by_place = np.empty(len(flat), dtype=np.int32)
                     by_place[at] = flat
                     found, _ = _marginals(table[by_place], active, model.transitions)
-                    sums = np.add.reduceat(found[at], np.cumsum(longest) - longest)
-                    means[order] = sums / longest[:, None]
+                    starts = np.cumsum(longest) - longest
+                    means[order] = np.add.reduceat(found[at], starts) / longest[:, None]
+                    certain[order] = np.add.reduceat(found.max(axis=1)[at], starts) / longest
                 best = means.argmax(axis=1)
                 names += [model.languages[k] if n else UNKNOWN for k, n in zip(best, size)]
                 scores.append(np.clip(means.max(axis=1), 0, 1))
+                certainties.append(np.clip(certain, 0, 1))
+            figures = [pa.array(np.concatenate(x) if x else [], pa.float64()) for x in (scores, certainties)]
             yield pa.RecordBatch.from_arrays(
-                [batch["row"], pa.array(names, pa.string()), pa.array(np.concatenate(scores) if scores else [], pa.float64())],
-                ["row", "lang_pred", "score"],
+                [batch["row"], pa.array(names, pa.string()), *figures], ["row", "lang_pred", "score", "certainty"]
             )
 
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col("text").cast("string"))
     kind = rows.schema["row"].dataType.simpleString()
-    return rows.mapInArrow(run, f"row {kind}, lang_pred string, score double")
+    return rows.mapInArrow(run, f"row {kind}, lang_pred string, score double, certainty double")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+
+from corpus_pipeline import known_language
 from outlay.llm.decontamination import without_leaks
 from outlay.llm.near_duplicates import near_duplicate_groups, one_of_each_group
 from tests.llm.conftest import frame
@@ -20,6 +23,19 @@ def test_one_document_of_each_group_stays(spark, odd_texts):
     assert kept.where("doc_id = 3").count() == 2
 
 
+def test_texts_in_several_languages_stay(spark):
+    # Invented languages, each with letters of its own.
+    rng = random.Random(3)
+    prose = lambda letters, n: " ".join("".join(rng.choices(letters, k=rng.randint(3, 8))) for _ in range(n))
+    languages = {"a": "abcdef", "b": "ghijkl", "c": "mnopqr"}
+    rows = [(i, prose(letters, 60), lang) for i, (lang, letters) in enumerate([*languages.items()] * 30)]
+    rows.append((1000, " ".join(prose(letters, 40) for letters in languages.values()), None))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = known_language(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert kept.count() == len(rows)
+
+
 def test_documents_with_leaks_go(spark, odd_texts):
     docs = frame(spark, odd_texts)
     bench = spark.createDataFrame([("7", odd_texts[20])], "item_id string, text string")
