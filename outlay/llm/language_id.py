@@ -22,7 +22,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-WORD = re.compile(r"[^\W\d_]+")
+# Longer runs of letters, as in scripts without spaces, count as several words.
+WORD = re.compile(r"[^\W\d_]{1,40}")
 UNKNOWN = "und"
 
 HASHED = 1 << 15
@@ -35,7 +36,7 @@ _PART = 8 << 20
 
 def _features(word: str, lexicon: dict[str, int]) -> list[int]:
     """Rows of the weight table: affixes of up to 3 characters, all 2- and 3-grams, and the word itself."""
-    framed = f"<{word[:40]}>".encode("utf-32-le")
+    framed = f"<{word}>".encode("utf-32-le")
     n = len(framed) // 4
     grams = [framed[4 * i : 4 * (i + k)] for k in (2, 3) for i in range(n - k + 1)]
     affixes = [b"p" + framed[4 : 4 * k] for k in (2, 3, 4)] + [b"s" + framed[-4 * k : -4] for k in (2, 3, 4)]

@@ -230,6 +230,17 @@ def test_languages_of_held_out_documents(spark, data_dir):
     assert {r.row.doc_id: r.lang_pred for r in odd} == {0: UNKNOWN, 1: UNKNOWN, 2: UNKNOWN, 3: "en"}
 
 
+def test_every_letter_of_a_long_run_counts_for_its_language(spark):
+    # Two invented languages, each with letters of its own.
+    rng = random.Random(4)
+    words = lambda letters, n: ["".join(rng.choices(letters, k=rng.randint(3, 8))) for _ in range(n)]
+    rows = [(" ".join(words(letters, 60)), lang) for lang, letters in (("a", "abcdef"), ("b", "ghijkl")) for _ in range(30)]
+    model = train_language_model(spark.createDataFrame(rows, "text string, lang string"))
+    run = "".join(words("abcdef", 20))[:40] + "".join(words("ghijkl", 100))
+    found = identify_languages(frame(spark, [run]), model).first()
+    assert found.lang_pred == "b" and found.score > 0.8
+
+
 def test_packing_keeps_every_token(spark, odd_texts):
     from tokenizers import Tokenizer
 
