@@ -4,9 +4,8 @@ The lines of a document are a sequence over the alphabet of distinct lines.
 Prefix doubling names the runs of 1, 2, 4, ... lines at every position: a
 name of twice the length joins two names of the length before. Names are
 hashes, so equal runs get equal names in all tasks. Two overlapping names
-then identify a run of any length, and all suffixes with that run as their
-common prefix form one interval of the suffix array; the first suffix of the
-interval is the copy that stays.
+then identify a run of any length, and grouping by them brings all copies of a
+run together; the first one stays.
 
 Runs qualify from a number of words on. Every line of a maximal repeated run
 lies in the shortest qualifying run that starts at some line of it, or in the
