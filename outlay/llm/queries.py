@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from outlay.llm.decontamination import benchmark_hits
+from outlay.llm.fill_in_middle import fill_in_middle, restored_text
 from outlay.llm.language_id import identify_languages, train_language_model
 from outlay.llm.license_scan import license_blocks
 from outlay.llm.line_runs import without_repeated_lines
@@ -14,10 +15,12 @@ from outlay.llm.near_duplicates import near_duplicate_groups
 from outlay.llm.nearest_vectors import nearest_by_product
 from outlay.llm.packing import packed_pieces, tokenized_pieces
 from outlay.llm.page_text import rendered_pages
+from outlay.llm.piece_encoding import decoded_pieces, encoded_pieces
 from outlay.llm.repeated_text import without_repeated_text
 from outlay.llm.secret_scan import secret_spans
 
 TOKENIZER = "word_bpe_49k.json"
+PIECES = "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -123,3 +126,29 @@ def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def fill_in_middle_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document rearranged for filling in its middle, with digests of the result and of the text restored from it."""
+    moved = fill_in_middle(_table(spark, tables, "documents"))
+    return moved.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored_text(F.col("form"), F.col("output")), 256).alias("restored_sha256"),
+    )
+
+
+def piece_round_trip(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document as ids of a piece vocabulary, and digests of the ids and of the text they stand for."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], PIECES)
+    found = decoded_pieces(encoded_pieces(_table(spark, tables, "documents"), model), model)
+    return found.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
