@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, functions as F
 SPACE = "▁"
 
 # Entries that each Python worker keeps of words and of tested neighbours.
-_WORDS, _PAIRS = 600_000, 300_000
+_WORDS, _PAIRS = 300_000, 300_000
 # Texts with longer words don't use the kept ones, as theirs would fill the memory.
 _LONG_WORD = 64
 _ROWS = 256
