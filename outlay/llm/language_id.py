@@ -12,7 +12,6 @@ sequences that switch languages. It is small and travels with the tasks.
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
@@ -20,18 +19,22 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame, functions as F
 
 # Longer runs of letters, as in scripts without spaces, count as several words.
-WORD = re.compile(r"[^\W\d_]{1,40}")
+WORD = regex.compile(r"\p{L}{1,40}")
 UNKNOWN = "und"
 
 HASHED = 1 << 15
 LEXICON = 2000
 SEQUENCE = 60
 
+# Words whose scores each Python worker keeps.
+_WORDS = 300_000
 # Arrow batches are cut into parts of about so many characters.
-_PART = 8 << 20
+_PART = 1 << 20
 
 
 def _features(word: str, lexicon: dict[str, int]) -> list[int]:
@@ -159,15 +162,42 @@ def train_language_model(labelled: DataFrame, texts_per_language: int = 250, cha
     return _train(sorted((row["text"], row["lang"]) for row in sample.collect()))
 
 
-def _parts(texts: list[str | None]) -> Iterator[tuple[int, int]]:
+def _parts(sizes: list[int]) -> Iterator[tuple[int, int]]:
+    """Runs of texts, from and to, of about _PART characters."""
     first = held = 0
-    for i, text in enumerate(texts):
-        if held and held + len(text or "") > _PART:
+    for i, size in enumerate(sizes):
+        if held and held + size > _PART:
             yield first, i
             first, held = i, 0
-        held += len(text or "")
-    if first < len(texts):
-        yield first, len(texts)
+        held += size
+    if first < len(sizes):
+        yield first, len(sizes)
+
+
+def _means(ids: list[np.ndarray], table: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Best language of each text, its mean probability over the words, and the mean of each word's largest one.
+
+    ``ids`` holds the rows of ``table`` with the scores of each text's words.
+    """
+    size = np.array([len(own) for own in ids])
+    order = np.argsort(-size, kind="stable")
+    order = order[size[order] > 0]
+    best, score, certain = np.zeros(len(ids), dtype=np.int64), np.zeros(len(ids)), np.zeros(len(ids))
+    if not len(order):
+        return best, score, certain
+    longest = size[order]
+    active = np.searchsorted(-longest, -np.arange(longest[0]), side="left")
+    base = np.append(0, np.cumsum(active))[:-1]
+    flat = np.concatenate([ids[i] for i in order])
+    starts = np.cumsum(longest) - longest
+    at = base[np.arange(len(flat)) - np.repeat(starts, longest)] + np.repeat(np.arange(len(order)), longest)
+    by_place = np.empty(len(flat), dtype=np.int32)
+    by_place[at] = flat
+    found, _ = _marginals(table[by_place], active, transitions)
+    means = np.add.reduceat(found[at], starts) / longest[:, None]
+    best[order], score[order] = means.argmax(axis=1), np.clip(means.max(axis=1), 0, 1)
+    certain[order] = np.clip(np.add.reduceat(found.max(axis=1)[at], starts) / longest, 0, 1)
+    return best, score, certain
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -176,7 +206,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``lang_pred`` is the language with the largest mean probability over the
     text's words and ``score`` that mean. ``certainty`` is the mean of each
     word's largest probability, so it is high for a text in several languages
-    too. Null texts and texts without a letter are ``und`` with 0 for both.
+    too. Null texts and texts without a letter are ``und`` with 0 for both,
+    and so are all texts if the model has learnt no language.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,42 +223,21 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             return i
 
         for batch in batches:
-            texts = batch["text"].to_pylist()
-            names, scores, certainties = [], [], []
-            for a, b in _parts(texts):
-                if len(place) > 500_000:
+            texts = batch["row"].field("text").cast(pa.string())
+            for a, b in _parts(pc.fill_null(pc.utf8_length(texts), 0).to_pylist()):
+                if len(place) > _WORDS:
                     place.clear()
                 ids = []
-                for text in texts[a:b]:
-                    words = WORD.findall((text or "").lower())
+                for text in texts[a:b].to_pylist():
+                    words = WORD.findall((text or "").lower()) if model.languages else []
                     ids.append(np.fromiter((place[w] if w in place else lookup(w) for w in words), np.int32, len(words)))
-                size = np.array([len(x) for x in ids])
-                order = np.argsort(-size, kind="stable")
-                order = order[size[order] > 0]
-                means = np.zeros((b - a, len(model.languages)))
-                certain = np.zeros(b - a)
-                if len(order):
-                    longest = size[order]
-                    active = np.searchsorted(-longest, -np.arange(longest[0]), side="left")
-                    base = np.append(0, np.cumsum(active))[:-1]
-                    flat = np.concatenate([ids[i] for i in order])
-                    rank = np.repeat(np.arange(len(order)), longest)
-                    at = base[np.arange(len(flat)) - np.repeat(np.cumsum(longest) - longest, longest)] + rank
-                    by_place = np.empty(len(flat), dtype=np.int32)
-                    by_place[at] = flat
-                    found, _ = _marginals(table[by_place], active, model.transitions)
-                    starts = np.cumsum(longest) - longest
-                    means[order] = np.add.reduceat(found[at], starts) / longest[:, None]
-                    certain[order] = np.add.reduceat(found.max(axis=1)[at], starts) / longest
-                best = means.argmax(axis=1)
-                names += [model.languages[k] if n else UNKNOWN for k, n in zip(best, size)]
-                scores.append(np.clip(means.max(axis=1), 0, 1))
-                certainties.append(np.clip(certain, 0, 1))
-            figures = [pa.array(np.concatenate(x) if x else [], pa.float64()) for x in (scores, certainties)]
-            yield pa.RecordBatch.from_arrays(
-                [batch["row"], pa.array(names, pa.string()), *figures], ["row", "lang_pred", "score", "certainty"]
-            )
-
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col("text").cast("string"))
+                best, *figures = _means(ids, table, model.transitions)
+                names = [model.languages[k] if len(own) else UNKNOWN for k, own in zip(best, ids)]
+                yield pa.RecordBatch.from_arrays(
+                    [batch["row"][a:b], pa.array(names, pa.string()), *[pa.array(x, pa.float64()) for x in figures]],
+                    ["row", "lang_pred", "score", "certainty"],
+                )
+
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     kind = rows.schema["row"].dataType.simpleString()
     return rows.mapInArrow(run, f"row {kind}, lang_pred string, score double, certainty double")

@@ -10,6 +10,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from outlay.llm import packing, queries
 from outlay.llm.decontamination import benchmark_hits
@@ -226,10 +227,16 @@ def test_languages_of_held_out_documents(spark, data_dir):
     assert all(zlib.crc32(str(r.doc_id).encode()) % 4 == 2 and 0 <= r.score <= 1 for r in got)
     assert sum(r.lang_pred == lang[r.doc_id] for r in got) >= 0.97 * len(got) > 100
     model = train_language_model(docs, texts_per_language=40)
-    odd = identify_languages(frame(spark, [None, "", "12 %", "the and of that"]), model).collect()
+    odd = identify_languages(frame(spark, [None, "", "12 % ½ ² ① Ⅷ", "the and of that"]), model).collect()
     assert {r.row.doc_id: r.lang_pred for r in odd} == {0: UNKNOWN, 1: UNKNOWN, 2: UNKNOWN, 3: "en"}
 
 
+def test_texts_without_a_labelled_one_are_of_no_known_language(spark):
+    docs = frame(spark, [None, "some words", "others"]).withColumn("lang", F.lit(None).cast("string"))
+    found = identify_languages(docs, train_language_model(docs)).collect()
+    assert [(r.lang_pred, r.score, r.certainty) for r in found] == [(UNKNOWN, 0, 0)] * 3
+
+
 def test_every_letter_of_a_long_run_counts_for_its_language(spark):
     # Two invented languages, each with letters of its own.
     rng = random.Random(4)
