@@ -120,6 +120,18 @@ def distinct_values(df: DataFrame, column: str) -> DataFrame:
     return df.where(F.col(column).isNotNull()).select(F.col(column).alias("value")).distinct()
 
 
+def filter_choices(ledger: DataFrame, gold: DataFrame) -> DataFrame:
+    """Every distinct non-null value of the report's filters, with the filter it belongs to.
+
+    The ledger is read once for both of its filters, and only distinct pairs
+    are shuffled.
+    """
+    pair = lambda c: F.struct(F.lit(c).alias("filter"), F.col(c).alias("value"))
+    own = ledger.select(F.explode(F.array(pair("company"), pair("department"))).alias("_choice"))
+    arms = gold.select(pair("experiment_group").alias("_choice"))
+    return own.unionByName(arms).select("_choice.*").where("value is not null").distinct()
+
+
 def date_bounds(df: DataFrame) -> DataFrame:
     """One row with the earliest and latest non-null date (both null when empty)."""
     return df.agg(F.min("date").alias("min_date"), F.max("date").alias("max_date"))

@@ -6,10 +6,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from outlay import schemas
 from outlay.operators.ingest import batch_rows, bronze_rows, quarantine_rows
+from outlay.operators.spelling import conform_card_text, unknown_merchants
 from outlay.sources.sinks import write_path
 
 EPOCH = "1970-01-01 00:00:00"
@@ -20,6 +21,7 @@ LATEST_LAST = 2**63 - 1
 # load replaces exactly the files that load wrote.
 LOAD_COLUMN = "load_id"
 BRONZE_ON_DISK = StructType(schemas.BRONZE.fields + [StructField(LOAD_COLUMN, StringType(), True)])
+CONFORMED = StructType(schemas.BRONZE.fields + [StructField("merchant_known", BooleanType(), True)])
 QUARANTINE_ON_DISK = StructType(
     schemas.QUARANTINE.fields + [StructField(LOAD_COLUMN, StringType(), True)]
 )
@@ -71,6 +73,20 @@ def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
     return df.select(*[f.name for f in schemas.QUARANTINE.fields])
 
 
+def conform_bronze(bronze: DataFrame, merchants: DataFrame, conformed_path: str, unknown_path: str) -> int:
+    """Store card rows spelt as the lookups do, and the unknown merchants with their row counts.
+
+    The counts are read from the stored rows, so the rows are respelt once.
+    """
+    stored = write_path(conform_card_text(bronze, merchants), conformed_path)
+    write_path(unknown_merchants(read_conformed(bronze.sparkSession, conformed_path)), unknown_path)
+    return stored
+
+
+def read_conformed(spark: SparkSession, conformed_path: str) -> DataFrame:
+    return spark.read.schema(CONFORMED).parquet(conformed_path)
+
+
 def keep_latest_delivery(rows: DataFrame) -> DataFrame:
     """One row per transaction_id: the latest ingested_at, then the smallest of the
     remaining columns in schema order, nulls first.

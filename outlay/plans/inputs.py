@@ -8,8 +8,9 @@ from outlay.operators.anomalies import enrich_ledger
 from outlay.operators.cashback import enrich_silver, experiment_metrics
 from outlay.operators.design import power_table, sequential_plan
 from outlay.operators.ingest import bronze_rows
-from outlay.plans.ledger import assemble_ledger
+from outlay.plans.ledger import assemble_ledger, read_ledger, write_ledger
 from outlay.sources.tables import read_source
+from outlay.sources.workspace import new_workspace
 
 # Experiment settings of the shipped configuration.
 EFFECT_PERCENT = 0.05
@@ -55,5 +56,12 @@ def ledger(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def stored_ledger(spark: SparkSession, tables: str) -> DataFrame:
+    """The ledger as a written table, for jobs that read it more than once."""
+    path = f"{new_workspace(spark, 'ledger')}/ledger"
+    write_ledger(ledger(spark, tables), path)
+    return read_ledger(spark, path)
+
+
 def enriched(spark: SparkSession, tables: str) -> DataFrame:
-    return enrich_ledger(ledger(spark, tables))
+    return enrich_ledger(stored_ledger(spark, tables))

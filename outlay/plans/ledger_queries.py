@@ -14,10 +14,9 @@ from outlay.plans import inputs
 from outlay.plans.ledger import (
     publish_monthly_charges,
     read_enriched_export,
-    read_ledger,
     read_monthly_charges,
-    write_ledger,
 )
+from outlay.plans.report_deliveries import deliver_months, load_latest_report
 from outlay.plans.sql_fragments import ISO_DATE, with_views
 from outlay.sources.files import latest_delivery_rows
 from outlay.sources.sinks import export_csv
@@ -60,9 +59,7 @@ def update_by_key(spark: SparkSession, tables: str) -> DataFrame:
 
 def ledger_assemble(spark: SparkSession, tables: str) -> DataFrame:
     """Replace the ledger table with the corrected ledger and return it."""
-    path = f"{new_workspace(spark, 'ledger')}/ledger"
-    write_ledger(inputs.ledger(spark, tables), path)
-    return read_ledger(spark, path)
+    return inputs.stored_ledger(spark, tables)
 
 
 def ledger_enrich(spark: SparkSession, tables: str) -> DataFrame:
@@ -92,13 +89,13 @@ def merchant_stats(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def amount_z_score(spark: SparkSession, tables: str) -> DataFrame:
-    scored = anomalies.amount_z_score(anomalies.with_merchant_stats(inputs.ledger(spark, tables)))
+    scored = anomalies.amount_z_score(anomalies.with_merchant_stats(inputs.stored_ledger(spark, tables)))
     return scored.select("transaction_id", "amount", "merchant_mean", "merchant_std", "amount_z_score")
 
 
 def _scored(spark: SparkSession, tables: str) -> DataFrame:
     return anomalies.flag_violations(
-        anomalies.amount_z_score(anomalies.with_merchant_stats(inputs.ledger(spark, tables)))
+        anomalies.amount_z_score(anomalies.with_merchant_stats(inputs.stored_ledger(spark, tables)))
     )
 
 
@@ -144,6 +141,20 @@ def distinct_arms(spark: SparkSession, tables: str) -> DataFrame:
     return reports.distinct_values(inputs.gold(spark, tables), "experiment_group")
 
 
+def filter_choices(spark: SparkSession, tables: str) -> DataFrame:
+    """What the report's company, department and arm filters offer."""
+    return reports.filter_choices(inputs.ledger(spark, tables), inputs.gold(spark, tables))
+
+
+def latest_report_load(spark: SparkSession, tables: str) -> DataFrame:
+    """Deliver the enriched ledger month by month (twice: the rerun replaces it) and load the newest month."""
+    directory = f"{new_workspace(spark, 'report')}/deliveries"
+    enriched = inputs.enriched(spark, tables)
+    deliver_months(enriched, directory)
+    deliver_months(enriched, directory)
+    return load_latest_report(spark, directory)
+
+
 def date_bounds(spark: SparkSession, tables: str) -> DataFrame:
     return reports.date_bounds(inputs.enriched(spark, tables))
 
@@ -165,7 +176,7 @@ def preview_rows(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def audit_sample(spark: SparkSession, tables: str) -> DataFrame:
-    return sampling.audit_sample(inputs.ledger(spark, tables), AUDIT_FRACTION)
+    return sampling.audit_sample(inputs.stored_ledger(spark, tables), AUDIT_FRACTION)
 
 
 def department_monthly_spend(spark: SparkSession, tables: str) -> DataFrame:
@@ -288,6 +299,19 @@ DISTINCT_COMPANIES_SQL = with_views(
 DISTINCT_ARMS_SQL = with_views(
     "SELECT DISTINCT experiment_group AS value FROM gold WHERE experiment_group IS NOT NULL", "gold"
 )
+FILTER_CHOICES_SQL = with_views(
+    """SELECT DISTINCT * FROM (
+  SELECT 'company' AS filter, company AS value FROM enriched
+  UNION ALL SELECT 'department', department FROM enriched
+  UNION ALL SELECT 'experiment_group', experiment_group FROM gold)
+WHERE value IS NOT NULL""",
+    "enriched",
+    "gold",
+)
+LATEST_REPORT_SQL = with_views(
+    "SELECT * FROM enriched WHERE date_trunc('month', date) = (SELECT date_trunc('month', max(date)) FROM enriched)",
+    "enriched",
+)
 DATE_BOUNDS_SQL = with_views(
     "SELECT min(date) AS min_date, max(date) AS max_date FROM enriched", "enriched"
 )

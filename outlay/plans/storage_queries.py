@@ -16,7 +16,15 @@ from outlay import schemas
 from outlay.operators.ingest import batch_rows, quarantine_summary
 from outlay.plans import inputs
 from outlay.plans.catalog import load_cashback_policy, load_reference_tables
-from outlay.plans.ingest import append_card_batches, ingest_card_feed, read_bronze, read_bronze_by_id, upsert_bronze_by_id
+from outlay.plans.ingest import (
+    append_card_batches,
+    conform_bronze,
+    ingest_card_feed,
+    read_bronze,
+    read_bronze_by_id,
+    read_conformed,
+    upsert_bronze_by_id,
+)
 from outlay.plans.sql_fragments import ISO_DATE, with_views
 from outlay.sources.sinks import append_with_new_columns, create_database, save_table
 from outlay.sources.tables import read_source, table_scan as scan_source
@@ -72,6 +80,14 @@ def bronze_upsert_by_id(spark: SparkSession, tables: str) -> DataFrame:
     return read_bronze_by_id(spark, table)
 
 
+def card_text_conform(spark: SparkSession, tables: str) -> DataFrame:
+    """Respell the card feed's merchants, categories and departments and list unknown merchants."""
+    root = new_workspace(spark, "conformed")
+    merchants = read_source(spark, tables, "merchant_ref")
+    conform_bronze(inputs.bronze(spark, tables), merchants, f"{root}/cards", f"{root}/unknown_merchants")
+    return read_conformed(spark, f"{root}/cards")
+
+
 def ingest_quarantine_summary(spark: SparkSession, tables: str) -> DataFrame:
     return quarantine_summary(inputs.card_feed(spark, tables))
 
@@ -149,6 +165,23 @@ UPSERT_BY_ID_SQL = with_views(
   FROM bronze) WHERE pick = 1""",
     "bronze",
 )
+_DEPARTMENTS = "SELECT unnest(['Engineering', 'Marketing', 'Sales', 'Finance', 'HR', 'Operations']) AS v"
+
+
+def _respelt(column: str, known: str) -> str:
+    return f"""coalesce((SELECT min(v) FROM ({known}) WHERE v = b.{column}),
+         (SELECT min(v) FROM ({known}) WHERE lower(trim(v, ' ')) = lower(trim(b.{column}, ' '))), b.{column})"""
+
+
+CARD_TEXT_CONFORM_SQL = with_views(
+    f"""SELECT transaction_id, employee, company, {_respelt("department", _DEPARTMENTS)} AS department,
+       {_respelt("category", "SELECT category AS v FROM merchant_ref")} AS category,
+       {_respelt("merchant", "SELECT merchant AS v FROM merchant_ref")} AS merchant,
+       amount, date, type, ingested_at, memo,
+       EXISTS (SELECT 1 FROM merchant_ref WHERE lower(trim(merchant, ' ')) = lower(trim(b.merchant, ' '))) AS merchant_known
+FROM bronze b""",
+    "bronze",
+)
 QUARANTINE_SUMMARY_SQL = f"""WITH tagged AS (
   SELECT CAST(ingested_at AS DATE) AS load_day,
          CASE WHEN date IS NULL OR NOT regexp_full_match(date, '{ISO_DATE}')

@@ -30,9 +30,11 @@ def latest_delivery_rows(feed: DataFrame, suffix: str = DELIVERY_SUFFIX) -> Data
 
 def latest_csv_path(spark: SparkSession, directory: str, suffix: str = DELIVERY_SUFFIX) -> str | None:
     """Path of the file or folder directly below ``directory`` with the greatest
-    name ending in ``suffix``, or None when there is none."""
+    name ending in ``suffix``, or None when there is none or no such directory."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(directory)
     storage = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not storage.exists(folder):
+        return None
     paths = {entry.getPath().getName(): entry.getPath().toString() for entry in storage.listStatus(folder)}
     # Names with these first characters are unfinished or internal to Spark.
     names = [name for name in paths if name.endswith(suffix) and name[0] not in "._"]

@@ -7,6 +7,7 @@ import os
 
 import pytest
 
+from outlay.plans import billing_queries as bq
 from outlay.plans import experiment_queries as xq
 from outlay.plans import ledger_queries as lq
 from outlay.plans import storage_queries as sq
@@ -48,6 +49,11 @@ CASES = {
     "distinct_values": (lq.distinct_departments, lq.DISTINCT_DEPARTMENTS_SQL, False),
     "distinct_companies": (lq.distinct_companies, lq.DISTINCT_COMPANIES_SQL, False),
     "distinct_arms": (lq.distinct_arms, lq.DISTINCT_ARMS_SQL, False),
+    "filter_choices": (lq.filter_choices, lq.FILTER_CHOICES_SQL, False),
+    "latest_report_load": (lq.latest_report_load, lq.LATEST_REPORT_SQL, False),
+    "card_text_conform": (sq.card_text_conform, sq.CARD_TEXT_CONFORM_SQL, False),
+    "subscription_reconciliation": (bq.subscription_reconciliation, bq.SUBSCRIPTION_RECONCILIATION_SQL, False),
+    "company_card_statement": (bq.company_card_statement, bq.COMPANY_CARD_STATEMENT_SQL, False),
     "date_bounds": (lq.date_bounds, lq.DATE_BOUNDS_SQL, False),
     "filter_members": (lq.filter_members, lq.FILTER_MEMBERS_SQL, False),
     "filter_date_range": (lq.filter_date_range, lq.FILTER_DATE_RANGE_SQL, False),
