@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
@@ -11,7 +9,7 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 from outlay import schemas
 from outlay.operators.ingest import batch_rows, bronze_rows, quarantine_rows
 from outlay.operators.spelling import conform_card_text, unknown_merchants
-from outlay.sources.sinks import write_path
+from outlay.sources.sinks import path_exists, write_path
 
 EPOCH = "1970-01-01 00:00:00"
 # Order key of a delivery without a load time: after every timed delivery.
@@ -22,6 +20,9 @@ LATEST_LAST = 2**63 - 1
 LOAD_COLUMN = "load_id"
 BRONZE_ON_DISK = StructType(schemas.BRONZE.fields + [StructField(LOAD_COLUMN, StringType(), True)])
 CONFORMED = StructType(schemas.BRONZE.fields + [StructField("merchant_known", BooleanType(), True)])
+# The bronze-by-id table lies in hash buckets of transaction_id.
+BUCKET_COLUMN = "id_bucket"
+BY_ID_ON_DISK = StructType(schemas.BRONZE.fields + [StructField(BUCKET_COLUMN, StringType(), True)])
 QUARANTINE_ON_DISK = StructType(
     schemas.QUARANTINE.fields + [StructField(LOAD_COLUMN, StringType(), True)]
 )
@@ -87,14 +88,15 @@ def read_conformed(spark: SparkSession, conformed_path: str) -> DataFrame:
     return spark.read.schema(CONFORMED).parquet(conformed_path)
 
 
-def keep_latest_delivery(rows: DataFrame) -> DataFrame:
+def keep_latest_delivery(rows: DataFrame, *also: str) -> DataFrame:
     """One row per transaction_id: the latest ingested_at, then the smallest of the
     remaining columns in schema order, nulls first.
 
     The rule picks the same row from any union of deliveries, so merging in
-    batches, in any order or twice gives the same table. It is a hash
-    aggregate (the least struct of an order key and the row) with partial
-    combining, so many deliveries of one id never meet in one task.
+    batches, in any order or twice gives the same table. It is an aggregate
+    (the least struct of an order key and the row) with partial combining, so
+    many deliveries of one id never meet in one task. ``also`` names columns
+    that depend on the id and are kept.
     """
     rest = [c for c in schemas.BRONZE_COLUMNS if c not in ("transaction_id", "ingested_at")]
     newest_first = F.coalesce(
@@ -104,38 +106,45 @@ def keep_latest_delivery(rows: DataFrame) -> DataFrame:
     ranked = F.struct(
         newest_first.alias("_order"), *[F.col(c) for c in rest], F.col("ingested_at")
     )
-    picked = rows.groupBy("transaction_id").agg(F.min(ranked).alias("_pick"))
+    picked = rows.groupBy("transaction_id", *also).agg(F.min(ranked).alias("_pick"))
     return picked.select(
-        *[F.col(c) if c == "transaction_id" else F.col(f"_pick.{c}").alias(c) for c in schemas.BRONZE_COLUMNS]
+        *[F.col(c) if c == "transaction_id" else F.col(f"_pick.{c}").alias(c) for c in schemas.BRONZE_COLUMNS],
+        *also,
     )
 
 
-def _published_versions(spark: SparkSession, table_path: str) -> list[str]:
-    """Folders of the table's finished versions, oldest first."""
-    done = spark._jvm.org.apache.hadoop.fs.Path(f"{table_path}/version=*/_SUCCESS")
-    files = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
-    return sorted(f.getPath().getParent().toString() for f in files or [])
+def _bucketed(rows: DataFrame, buckets: int) -> DataFrame:
+    """Rows with the bucket of their id: its number and the number of all buckets."""
+    number = F.pmod(F.xxhash64("transaction_id"), F.lit(buckets))
+    return rows.withColumn(BUCKET_COLUMN, F.format_string(f"%05d-of-{buckets:05d}", number))
+
+
+def _by_id(spark: SparkSession, table_path: str) -> DataFrame:
+    if not path_exists(spark, table_path):
+        return spark.createDataFrame([], BY_ID_ON_DISK)
+    return spark.read.schema(BY_ID_ON_DISK).parquet(table_path)
 
 
 def read_bronze_by_id(spark: SparkSession, table_path: str) -> DataFrame:
-    """The latest published version of the bronze-by-id table; empty before the first."""
-    versions = _published_versions(spark, table_path)
-    if not versions:
-        return spark.createDataFrame([], schemas.BRONZE)
-    return spark.read.schema(schemas.BRONZE).parquet(versions[-1])
+    """The bronze-by-id table; empty before the first load."""
+    return _by_id(spark, table_path).select(*schemas.BRONZE_COLUMNS)
 
 
 def upsert_bronze_by_id(
-    spark: SparkSession, incoming_raw: DataFrame, table_path: str, quarantine_path: str, load_id: str
+    spark: SparkSession, incoming_raw: DataFrame, table_path: str, quarantine_path: str, load_id: str, buckets: int = 64
 ) -> int:
     """Merge a feed load into the bronze-by-id table; returns the table's row count.
 
     Valid rows are merged by transaction_id: an incoming row replaces the
     stored one when the keep-latest rule prefers it, new ids are inserted and
-    nothing is deleted. The result becomes a new version in a folder of its
-    own, which readers see once it is complete, so a write that fails part-way
-    leaves the table as it was. Earlier versions stay until their owner
-    removes them. Invalid rows are quarantined under the load id.
+    nothing is deleted. Invalid rows are quarantined under the load id.
+
+    The table lies in hash buckets of the id, ``buckets`` of them if the load
+    is its first. Only buckets that get a row are read and replaced, so a small
+    load leaves most files untouched. Spark replaces buckets one by one once
+    all new files are written, so a load that fails before leaves the table as
+    it was. If the driver is lost at that very moment, the rows of the bucket
+    in hand are still in the table's ``.spark-staging`` folder.
     """
     write_path(
         quarantine_rows(incoming_raw).withColumn(LOAD_COLUMN, F.lit(load_id)),
@@ -144,6 +153,10 @@ def upsert_bronze_by_id(
         partition_by=[LOAD_COLUMN],
         dynamic_partitions=True,
     )
-    number = len(_published_versions(spark, table_path)) + 1
-    merged = keep_latest_delivery(read_bronze_by_id(spark, table_path).unionByName(bronze_rows(incoming_raw)))
-    return write_path(merged, f"{table_path}/version={number:08d}-{uuid.uuid4().hex[:8]}", mode="errorifexists")
+    stored = _by_id(spark, table_path)
+    some = stored.select(BUCKET_COLUMN).first()
+    incoming = _bucketed(bronze_rows(incoming_raw), int(some[0][-5:]) if some else buckets)
+    touched = [r[0] for r in incoming.select(BUCKET_COLUMN).distinct().collect()]
+    merged = keep_latest_delivery(stored.where(F.col(BUCKET_COLUMN).isin(touched)).unionByName(incoming), BUCKET_COLUMN)
+    write_path(merged, table_path, partition_by=[BUCKET_COLUMN], dynamic_partitions=True)
+    return read_bronze_by_id(spark, table_path).count()

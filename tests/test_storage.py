@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from outlay import schemas
 from outlay.plans import inputs
-from outlay.plans.ingest import keep_latest_delivery
+from outlay.plans.ingest import keep_latest_delivery, read_bronze_by_id, upsert_bronze_by_id
 from outlay.plans.nightly import nightly_experiment_refresh
 from outlay.sources import files, sinks, tables
 
@@ -126,3 +126,24 @@ def test_keep_latest_delivery_matches_brute_force(spark):
         if row[0] not in best or order(row) < order(best[row[0]]):
             best[row[0]] = row
     assert got == sorted(best.values())
+
+
+def test_a_small_merge_rewrites_few_files(spark, tmp_path):
+    def feed(ids, day: str):
+        # Made-up card rows; only the load time and a few columns matter.
+        rows = spark.createDataFrame([(str(i), float(i), "2025-01-01", dt.datetime.fromisoformat(day)) for i in ids],
+                                     "transaction_id string, amount double, date string, ingested_at timestamp_ntz")
+        return rows.select(*[
+            F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.CARD_TXNS.fields
+        ])
+
+    table, bad = f"{tmp_path}/by_id", f"{tmp_path}/quarantine"
+    files = lambda: {str(p) for p in (tmp_path / "by_id").rglob("*.parquet")}
+    assert upsert_bronze_by_id(spark, feed(range(1000), "2025-01-02"), table, bad, "a", buckets=16) == 1000
+    first = files()
+    # The table keeps its buckets, whatever a later load asks for.
+    assert upsert_bronze_by_id(spark, feed([5, 2000], "2025-01-03"), table, bad, "b", buckets=64) == 1001
+    assert len(first - files()) <= 2 and len(files()) <= len(first) + 1
+    assert upsert_bronze_by_id(spark, feed([5], "2025-01-01"), table, bad, "c") == 1001
+    kept = {r.transaction_id: r.ingested_at.day for r in read_bronze_by_id(spark, table).collect()}
+    assert kept["5"] == 3 and kept["2000"] == 3 and kept["6"] == 2
