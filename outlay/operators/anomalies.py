@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from outlay import schemas
 from outlay.functions.dates import day_name, is_weekend
+from outlay.functions.money import added_figures, cent_figures, mean_of_figures, std_of_figures
 
 DEFAULT_THRESHOLD = 3.0
 
@@ -38,6 +39,19 @@ def merchant_stats(ledger: DataFrame) -> DataFrame:
     )
 
 
+def merchant_figures(ledger: DataFrame) -> DataFrame:
+    """Per merchant, the number of rows and exact figures of amount that add up over loads."""
+    named = {"rows": F.count(F.lit(1))} | cent_figures("amount")
+    return ledger.where(F.col("merchant").isNotNull()).groupBy("merchant").agg(*[c.alias(n) for n, c in named.items()])
+
+
+def stats_of_figures(figures: DataFrame) -> DataFrame:
+    """What ``merchant_stats`` returns for all rows that went into the figures, in any number of loads."""
+    named = {"rows": F.sum("rows")} | added_figures()
+    merged = figures.groupBy("merchant").agg(*[c.alias(n) for n, c in named.items()])
+    return merged.select("merchant", "rows", mean_of_figures().alias("merchant_mean"), std_of_figures().alias("merchant_std"))
+
+
 def with_merchant_stats(ledger: DataFrame, stats: DataFrame | None = None) -> DataFrame:
     """Attach merchant_mean and merchant_std to every row (null for unknown merchants).
 
@@ -78,8 +92,11 @@ def potential_savings(df: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> Da
     )
 
 
-def enrich_ledger(ledger: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """Calendar features, merchant baseline, z-score, violation flag and savings per row."""
-    scored = amount_z_score(with_merchant_stats(calendar_features(ledger)))
+def enrich_ledger(ledger: DataFrame, threshold: float = DEFAULT_THRESHOLD, stats: DataFrame | None = None) -> DataFrame:
+    """Calendar features, merchant baseline, z-score, violation flag and savings per row.
+
+    ``stats`` are the merchants' baselines, by default those of ``ledger`` itself.
+    """
+    scored = amount_z_score(with_merchant_stats(calendar_features(ledger), stats))
     enriched = potential_savings(flag_violations(scored, threshold), threshold)
     return enriched.select(*schemas.ENRICHED_COLUMNS)

@@ -8,35 +8,21 @@ themselves be numbered.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from outlay import schemas
+from outlay.functions.money import added_figures, cent_figures, cents, mean_of_figures, std_of_figures
 from outlay.operators.running import with_running_total
 from outlay.operators.sequential import BOUNDARY_COLUMNS, LOOK_KEYS, look_bands, pivot_arms, sequential_decision, z_statistic
 
 DAY_KEYS = ["category", "experiment_group", "date"]
-WHOLE = "decimal(38,0)"
 FIGURES = "category string, experiment_group string, n bigint, total decimal(38,0), squares decimal(38,0), date date"
 
 
-def _cents() -> Column:
-    return F.round(F.col("amount") * 100).cast("bigint")
-
-
-def _figures() -> list[Column]:
-    """Count, sum and sum of squares of amounts in whole cents, so that figures add up exactly."""
-    cents = _cents().cast("decimal(18,0)")
-    return [
-        F.count(F.lit(1)).alias("n"),
-        F.sum(cents).cast(WHOLE).alias("total"),
-        F.sum(cents * cents).cast(WHOLE).alias("squares"),
-    ]
-
-
 def day_figures(silver: DataFrame) -> DataFrame:
     """Figures of each category, arm and day."""
-    return silver.groupBy(*DAY_KEYS).agg(*_figures())
+    return silver.groupBy(*DAY_KEYS).agg(*[c.alias(n) for n, c in cent_figures("amount").items()])
 
 
 def _days_in_looks(figures: DataFrame, plan: DataFrame) -> DataFrame:
@@ -59,23 +45,14 @@ def results_from_figures(figures: DataFrame, silver: DataFrame, plan: DataFrame)
     days = _days_in_looks(figures, plan)
     dates = split_days(figures, plan)
     rows = silver.where(F.col("date").isin(dates)).join(F.broadcast(days.where("not _whole").select(*DAY_KEYS).distinct()), DAY_KEYS)
-    cents = rows.select(*DAY_KEYS, "transaction_id", "amount", _cents().alias("_cents"))
-    numbered = with_running_total(cents, DAY_KEYS, ["transaction_id"], "_cents")
+    keyed = rows.select(*DAY_KEYS, "transaction_id", "amount", cents("amount").alias("_cents"))
+    numbered = with_running_total(keyed, DAY_KEYS, ["transaction_id"], "_cents")
     bands = days.where("not _whole").select(*DAY_KEYS, "checkpoint_num", "_before", "_lo", "transactions_req")
     held = numbered.join(F.broadcast(bands), DAY_KEYS).where("_before + line_no > _lo and _before + line_no <= transactions_req")
     keys = ["category", "checkpoint_num", "experiment_group"]
-    parts = held.groupBy(*keys).agg(*_figures()).unionByName(days.where("_whole").select(*keys, "n", "total", "squares"))
-    looks = parts.groupBy(*keys).agg(F.sum("n").alias("n"), *[F.sum(c).cast(WHOLE).alias(c) for c in ("total", "squares")])
-    # n * squares - total^2 is exact, so nothing cancels out in a mean far from zero.
-    spread = (F.col("n").cast("decimal(12,0)") * F.col("squares").cast("decimal(26,0)")).cast(WHOLE) - (
-        F.col("total").cast("decimal(19,0)") * F.col("total").cast("decimal(19,0)")
-    ).cast(WHOLE)
-    stats = looks.select(
-        *keys,
-        "n",
-        (F.col("total").cast("double") / F.col("n") / 100).alias("mean_spend"),
-        F.sqrt(F.try_divide(spread.cast("double"), F.col("n").cast("double") * (F.col("n") - 1)) / 10000).alias("std_spend"),
-    )
+    parts = held.groupBy(*keys).agg(*[c.alias(n) for n, c in cent_figures("amount").items()]).unionByName(days.where("_whole").select(*keys, "n", "total", "squares"))
+    looks = parts.groupBy(*keys).agg(*[c.alias(n) for n, c in added_figures().items()])
+    stats = looks.select(*keys, "n", mean_of_figures().alias("mean_spend"), std_of_figures().alias("std_spend"))
     with_plan = stats.join(F.broadcast(plan.select(*LOOK_KEYS, "transactions_req", *BOUNDARY_COLUMNS)), LOOK_KEYS)
     decided = sequential_decision(z_statistic(pivot_arms(with_plan)))
     return decided.select(*schemas.RESULTS_COLUMNS).orderBy(*LOOK_KEYS)

@@ -98,6 +98,38 @@ def violations_by_department(rows: DataFrame) -> DataFrame:
     )
 
 
+def spend_rollup(enriched: DataFrame) -> DataFrame:
+    """Figures per date, company and department, which the report's filters can be applied to."""
+    return enriched.groupBy("date", "company", "department").agg(
+        _spend().alias("spend"),
+        F.count(F.lit(1)).alias("transactions"),
+        F.count_if(F.col("is_policy_violation")).alias("violations"),
+        _spend("potential_savings").alias("savings"),
+    )
+
+
+def rollup_kpis(rollup: DataFrame) -> DataFrame:
+    """``spend_kpis`` from rows of the rollup instead of single charges."""
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+    return rollup.agg(
+        _spend("spend").alias("total_spend"),
+        total("transactions").alias("num_transactions"),
+        total("violations").alias("num_violations"),
+        _spend("savings").alias("total_savings"),
+    )
+
+
+def rollup_over_time(rollup: DataFrame) -> DataFrame:
+    """``spend_over_time`` from rows of the rollup."""
+    return rollup.groupBy("date").agg(_spend("spend").alias("amount")).orderBy("date")
+
+
+def rollup_violations(rollup: DataFrame) -> DataFrame:
+    """``violations_by_department`` from rows of the rollup."""
+    found = rollup.where((F.col("violations") > 0) & F.col("department").isNotNull())
+    return found.groupBy("department").agg(F.sum("violations").alias("violations"))
+
+
 def top_merchants(rows: DataFrame, k: int = 10) -> DataFrame:
     """The k merchants with the greatest spend; ties go to the earlier name.
 

@@ -4,9 +4,10 @@ monthly recurring-charge delivery."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from outlay import schemas
-from outlay.operators.anomalies import enrich_ledger
+from outlay.operators.anomalies import enrich_ledger, merchant_figures, stats_of_figures
 from outlay.operators.ingest import bronze_rows
 from outlay.operators.ledger import (
     card_ledger_rows,
@@ -17,6 +18,7 @@ from outlay.operators.ledger import (
     union_ledger,
     update_by_key,
 )
+from outlay.operators.reports import spend_rollup
 from outlay.sources.sinks import export_csv, read_csv, write_path
 
 
@@ -35,6 +37,29 @@ def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
     return spark.read.schema(schemas.LEDGER).parquet(ledger_path)
 
 
+FIGURES = "merchant string, rows bigint, n bigint, total decimal(38,0), squares decimal(38,0), load_id string"
+ROLLUP = "date date, company string, department string, spend double, transactions bigint, violations bigint, savings double"
+
+
+def add_to_merchant_figures(new_rows: DataFrame, figures_path: str, load_id: str) -> int:
+    """Store the merchant figures of one load of ledger rows; a rerun of the load replaces its own."""
+    figures = merchant_figures(new_rows).withColumn("load_id", F.lit(load_id))
+    return write_path(figures, figures_path, partition_by=["load_id"], dynamic_partitions=True)
+
+
+def read_merchant_stats(spark: SparkSession, figures_path: str) -> DataFrame:
+    """Every merchant's baseline over all loads, without reading the ledger."""
+    return stats_of_figures(spark.read.schema(FIGURES).parquet(figures_path))
+
+
+def write_spend_rollup(enriched: DataFrame, rollup_path: str) -> int:
+    return write_path(spend_rollup(enriched), rollup_path)
+
+
+def read_spend_rollup(spark: SparkSession, rollup_path: str) -> DataFrame:
+    return spark.read.schema(ROLLUP).parquet(rollup_path)
+
+
 def export_enriched_ledger(ledger: DataFrame, export_path: str, threshold: float = 3.0) -> int:
     """Enrich the ledger and replace the CSV export at ``export_path``."""
     return export_csv(enrich_ledger(ledger, threshold), export_path)

@@ -7,14 +7,19 @@ tables and returns the query's result as a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from outlay import schemas
 from outlay.operators import anomalies, ledger, reports, sampling
 from outlay.plans import inputs
 from outlay.plans.ledger import (
+    add_to_merchant_figures,
     publish_monthly_charges,
     read_enriched_export,
+    read_merchant_stats,
     read_monthly_charges,
+    read_spend_rollup,
+    write_spend_rollup,
 )
 from outlay.plans.report_deliveries import deliver_months, load_latest_report
 from outlay.plans.sql_fragments import ISO_DATE, with_views
@@ -34,6 +39,7 @@ AUDIT_FRACTION = 0.03
 BILLING_START = "2025-01-01"
 BILLING_END = "2025-06-30"
 RUN_AS_OF = "2025-07-20"
+SECOND_LOAD = "2025-06-01"
 
 
 def _report_rows(spark: SparkSession, tables: str) -> DataFrame:
@@ -42,6 +48,13 @@ def _report_rows(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def _report_rollup(spark: SparkSession, tables: str) -> DataFrame:
+    """The stored figures per date, company and department under the report's filters."""
+    path = f"{new_workspace(spark, 'rollup')}/spend_rollup"
+    write_spend_rollup(inputs.enriched(spark, tables), path)
+    return reports.spend_report(read_spend_rollup(spark, path), REPORT_COMPANIES, REPORT_DEPARTMENTS, REPORT_START, REPORT_END)
+
+
 def union_ledger(spark: SparkSession, tables: str) -> DataFrame:
     """Valid card rows and delivered subscription charges, every row kept."""
     return ledger.union_ledger(
@@ -69,6 +82,20 @@ def ledger_enrich(spark: SparkSession, tables: str) -> DataFrame:
     return read_enriched_export(spark, path)
 
 
+def ledger_enrich_by_load(spark: SparkSession, tables: str) -> DataFrame:
+    """Enrich the ledger with merchant baselines kept up to date load by load.
+
+    The charges up to a date are the first load and the later ones the
+    second. Only figures are stored of each, and baselines come from them.
+    """
+    figures = f"{new_workspace(spark, 'figures')}/merchant_figures"
+    ledger_rows = inputs.stored_ledger(spark, tables)
+    later = F.coalesce(F.col("date") >= F.lit(SECOND_LOAD).cast("date"), F.lit(False))
+    add_to_merchant_figures(ledger_rows.where(~later), figures, "first")
+    add_to_merchant_figures(ledger_rows.where(later), figures, "second")
+    return anomalies.enrich_ledger(ledger_rows, stats=read_merchant_stats(spark, figures))
+
+
 def csv_export(spark: SparkSession, tables: str) -> DataFrame:
     """Export the enriched ledger twice to one path (the rerun replaces the first)."""
     path = f"{new_workspace(spark, 'export')}/enriched_ledger_csv"
@@ -114,15 +141,15 @@ def spend_report_detail(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def spend_kpis(spark: SparkSession, tables: str) -> DataFrame:
-    return reports.spend_kpis(_report_rows(spark, tables))
+    return reports.rollup_kpis(_report_rollup(spark, tables))
 
 
 def spend_over_time(spark: SparkSession, tables: str) -> DataFrame:
-    return reports.spend_over_time(_report_rows(spark, tables))
+    return reports.rollup_over_time(_report_rollup(spark, tables))
 
 
 def violations_by_department(spark: SparkSession, tables: str) -> DataFrame:
-    return reports.violations_by_department(_report_rows(spark, tables))
+    return reports.rollup_violations(_report_rollup(spark, tables))
 
 
 def top_merchants(spark: SparkSession, tables: str) -> DataFrame:

@@ -37,6 +37,7 @@ CASES = {
     "update_by_key": (lq.update_by_key, lq.UPDATE_BY_KEY_SQL, False),
     "ledger_assemble": (lq.ledger_assemble, lq.LEDGER_SQL, False),
     "ledger_enrich": (lq.ledger_enrich, lq.ENRICHED_LEDGER_SQL, False),
+    "ledger_enrich_by_load": (lq.ledger_enrich_by_load, lq.ENRICHED_LEDGER_SQL, False),
     "spend_report_detail": (lq.spend_report_detail, lq.SPEND_REPORT_DETAIL_SQL, False),
     "latest_csv_scan": (lq.latest_csv_scan, lq.LATEST_CSV_SCAN_SQL, False),
     "subscription_roster": (lq.subscription_roster, lq.SUBSCRIPTION_ROSTER_SQL, False),
