@@ -14,6 +14,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
+# The folder beside a table's own that holds every second of its contents.
+SECOND_FOLDER = "__next"
+
+
 def _gathered(df: DataFrame, partition_by: Sequence[str] | None) -> DataFrame:
     """``df`` with the rows of one partition in few tasks, and those of a large one in more.
 
@@ -68,13 +72,32 @@ def save_table(
     """Write ``df`` as the catalog table ``table`` stored at ``path``; return rows stored.
 
     In overwrite mode the table's whole contents and its schema are replaced,
-    partitions absent from ``df`` included.
+    partitions absent from ``df`` included. The new contents go to a second
+    folder beside ``path``, and back to the first one the next time. The
+    catalog points to them once they are complete, so a write that fails leaves
+    the table as it was.
     """
+    spark = df.sparkSession
     counted, observation = count_rows_of(_gathered(df, partition_by))
-    _writer(counted, mode, partition_by, fmt).option("path", path).saveAsTable(table)
+    if mode != "overwrite" or not spark.catalog.tableExists(table):
+        _writer(counted, mode, partition_by, fmt).option("path", path).saveAsTable(table)
+        return int(observation.get.get("rows", 0))
+    idle = path if _location(spark, table).endswith(SECOND_FOLDER) else f"{path}{SECOND_FOLDER}"
+    _writer(counted, mode, partition_by, fmt).save(idle)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+    divided = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
+    spark.sql(f"DROP TABLE {table}")
+    spark.sql(f"CREATE TABLE {table} ({columns}) USING {fmt} {divided} LOCATION '{idle}'")
+    if partition_by:
+        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
     return int(observation.get.get("rows", 0))
 
 
+def _location(spark: SparkSession, table: str) -> str:
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'")
+    return details.first()["data_type"]
+
+
 def create_database(spark: SparkSession, database: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
 

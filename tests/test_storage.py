@@ -10,10 +10,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from outlay import schemas
-from outlay.plans import inputs
-from outlay.plans.ingest import keep_latest_delivery, read_bronze_by_id, upsert_bronze_by_id
+from outlay.plans import experiment_queries, inputs
+from outlay.plans.ingest import (
+    ingest_card_feed,
+    keep_latest_delivery,
+    read_bronze_by_id,
+    read_quarantine,
+    upsert_bronze_by_id,
+)
 from outlay.plans.nightly import nightly_experiment_refresh
 from outlay.sources import files, sinks, tables
+from outlay.streaming import card_stream
+from tests.compare import assert_same_rows, run_reference
 
 
 def _scratch() -> str:
@@ -147,3 +155,54 @@ def test_a_small_merge_rewrites_few_files(spark, tmp_path):
     assert upsert_bronze_by_id(spark, feed([5], "2025-01-01"), table, bad, "c") == 1001
     kept = {r.transaction_id: r.ingested_at.day for r in read_bronze_by_id(spark, table).collect()}
     assert kept["5"] == 3 and kept["2000"] == 3 and kept["6"] == 2
+
+
+@pytest.mark.parametrize("partition_by", [None, ["day"]])
+def test_a_failed_overwrite_leaves_the_old_table(spark, partition_by):
+    root = _scratch()
+    name = f"replaced_{'days' if partition_by else 'whole'}"
+    sinks.create_database(spark, name, os.path.join(root, "db"))
+    rows = lambda n: spark.range(n).selectExpr("id", "date_add(DATE '2025-01-01', cast(id % 3 as int)) as day")
+    save = lambda df: sinks.save_table(df, f"{name}.t", os.path.join(root, "t"), partition_by=partition_by)
+    assert save(rows(9)) == 9
+    broken = rows(5).withColumn("id", F.when(F.col("id") == 4, F.raise_error(F.lit("lost input"))).otherwise(F.col("id")))
+    for n in (2, 7, 1):
+        with pytest.raises(Exception, match="lost input"):
+            save(broken)
+        assert save(rows(n)) == n
+        assert sorted(map(tuple, spark.table(f"{name}.t").select("id", "day").collect())) == sorted(map(tuple, rows(n).collect()))
+    # Replacing takes over the new schema as well.
+    assert sinks.save_table(spark.range(3).toDF("other"), f"{name}.t", os.path.join(root, "t")) == 3
+    assert spark.table(f"{name}.t").columns == ["other"] and spark.table(f"{name}.t").count() == 3
+
+
+def test_results_replace_the_plan_stored_under_their_name(spark, data_dir):
+    tables_dir = os.path.join(data_dir, "sf0.001")
+    stored, results = experiment_queries.replace_table_as(spark, tables_dir), experiment_queries.sequential_results(spark, tables_dir)
+    assert stored.columns == results.columns
+    assert_same_rows(stored.columns, stored.collect(), results.columns, results.collect())
+
+
+QUARANTINE_SQL = """SELECT *, CASE WHEN date IS NULL OR NOT regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+  OR try_strptime(date, '%Y-%m-%d') IS NULL THEN 'bad_date' ELSE 'null_amount' END AS reason
+FROM card_txns WHERE reason = 'bad_date' OR amount IS NULL"""
+
+
+@pytest.mark.parametrize("job", ["daily", "by_id", "stream"])
+def test_rejected_rows_are_kept_with_their_reason(spark, data_dir, job):
+    root, tables_dir = _scratch(), os.path.join(data_dir, "odd")
+    feed, bad = inputs.card_feed(spark, tables_dir), os.path.join(root, "quarantine")
+    if job == "stream":
+        feed.write.parquet(os.path.join(root, "landing"))
+        card_stream.stream_bronze_ingest(spark, os.path.join(root, "landing"), os.path.join(root, "bronze"), bad, os.path.join(root, "_at"))
+        found = card_stream.read_stream_quarantine(spark, bad)
+    else:
+        for _ in range(2):  # A load that runs again replaces what it quarantined.
+            if job == "daily":
+                ingest_card_feed(feed, os.path.join(root, "bronze"), bad, "load")
+            else:
+                upsert_bronze_by_id(spark, feed, os.path.join(root, "by_id"), bad, "load")
+        found = read_quarantine(spark, bad)
+    columns, expected = run_reference(QUARANTINE_SQL, tables_dir)
+    assert len(expected) > 10
+    assert_same_rows(found.columns, [tuple(r) for r in found.collect()], columns, expected)
