@@ -30,7 +30,7 @@ from outlay.llm.words import NOT_SPACE, hashed_words, mix, shingle_sets, text_sl
 # A pair at similarity 0.8 shares no band with probability (1 - 0.8**8)**48,
 # about 1.5e-4; at 0.85 it is 2.4e-7.
 BANDS, BAND_ROWS = 48, 8
-HUB_ROUNDS, HUBS = 2, 8
+HUBS = 3
 
 # Four bits of each coordinate estimate a pair's similarity; pairs so many
 # standard deviations below the asked one aren't compared in full.
@@ -126,6 +126,12 @@ def _may_be_similar(percent: int) -> Column:
     return F.aggregate(F.zip_with("traits_a", "traits_b", different), F.lit(0), lambda n, x: n + x) <= most
 
 
+def _distinct_pairs(met: DataFrame, percent: int) -> DataFrame:
+    """Each pair once, without those whose sizes alone differ too much."""
+    close = met.where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+    return close.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets have at least ``percent`` of their union in common."""
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
@@ -141,14 +147,16 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _with_possible_partner(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``members`` without nodes of which too many shingles occur only in their own group (root) for a link beyond it."""
+    """``members`` with own, the shingles of each node that only its group (root) has.
+
+    Nodes with too many of them for a link beyond their group are left out.
+    """
     nodes = members.select("node", "root").distinct()
     held = sets.join(nodes, "node").select("node", "root", F.explode("shingles").alias("shingle"))
     own = held.groupBy("shingle").agg(F.min("root").alias("one"), F.max("root").alias("other")).where("one = other")
     apart = held.join(own.select("shingle"), "shingle", "left_semi").groupBy("node").agg(F.count("*").alias("own"))
-    return members.join(apart, "node", "left").where(
-        F.col("own").isNull() | (100 * F.col("own") <= (100 - percent) * F.col("n"))
-    ).drop("own")
+    known = members.join(apart, "node", "left").withColumn("own", F.coalesce("own", F.lit(0)))
+    return known.where(100 * F.col("own") <= (100 - percent) * F.col("n"))
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -188,42 +196,34 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
         .join(candidates.select("node").distinct(), "node", "left_semi")
     )
 
-    joined = None
-    for turn in range(HUB_ROUNDS + 1):
-        if joined is None:
-            placed = candidates.withColumn("root", F.col("node"))
-        else:
-            placed = candidates.join(joined, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        if turn < HUB_ROUNDS:
-            # The hubs of a bucket change from round to round; small buckets have fewer.
-            picked = [F.min(F.struct(F.xxhash64("node", F.lit(HUBS * turn + i)), "node", "root", "n")) for i in range(HUBS)]
-            hubs = placed.groupBy("bucket").agg(F.array(*picked).alias("hubs"))
-            hubs = hubs.select("bucket", F.explode(F.array_distinct(F.transform("hubs", lambda h: h.dropFields("col1")))).alias("hub"))
-            pairs = placed.join(hubs, "bucket").select(
-                F.col("hub.node").alias("a"), F.col("node").alias("b"), F.col("hub.root").alias("root_a"),
-                F.col("root").alias("root_b"), F.col("hub.n").alias("n_a"), F.col("n").alias("n_b"),
-            )
-        else:
-            # Everything outside a bucket's largest group meets all other groups.
-            counted = placed.groupBy("bucket", "root").agg(F.count("*").alias("held"))
-            largest = counted.groupBy("bucket").agg(
-                F.max(F.struct("held", "root")).alias("top"), F.count("*").alias("groups")
-            ).where("groups > 1").select("bucket", F.col("top.root").alias("main"))
-            mixed = _with_possible_partner(placed.join(largest, "bucket"), sets, percent)
-            traits = sketched.join(mixed.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
-            mixed = mixed.join(traits.select("node", "traits"), "node")
-            of = lambda side: [F.col(c).alias(f"{c}_{side}") for c in ("root", "n", "traits")]
-            outside = mixed.where("root != main").select("bucket", F.col("node").alias("a"), *of("a"))
-            pairs = outside.join(mixed.select("bucket", F.col("node").alias("b"), *of("b")), "bucket")
-        close = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
-        possible = (F.col("root_a") != F.col("root_b")) & close
-        pairs = pairs.where(possible & _may_be_similar(percent) if turn == HUB_ROUNDS else possible)
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        links = _links(pairs, sets, percent)
-        # What earlier turns joined already hangs on its roots, so only new links are left to settle.
-        earlier, joined = joined, connected_components(links if joined is None else links.union(joined), scratch)
-        if earlier is not None:
-            scratch.drop(earlier)
+    # First, a few members of each bucket, the hubs, meet all others; small buckets have fewer.
+    picked = [F.min(F.struct(F.xxhash64("node", F.lit(i)), "node", "n")) for i in range(HUBS)]
+    hubs = candidates.groupBy("bucket").agg(F.array(*picked).alias("hubs"))
+    hubs = hubs.select("bucket", F.explode(F.array_distinct(F.transform("hubs", lambda h: h.dropFields("col1")))).alias("hub"))
+    met = candidates.join(hubs, "bucket").select(
+        F.col("hub.node").alias("a"), F.col("node").alias("b"), F.col("hub.n").alias("n_a"), F.col("n").alias("n_b")
+    )
+    joined = connected_components(_links(_distinct_pairs(met.where("a != b"), percent), sets, percent), scratch)
+
+    # Then everything outside a bucket's largest group meets all other groups.
+    placed = candidates.join(joined, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    counted = placed.groupBy("bucket", "root").agg(F.count("*").alias("held"))
+    largest = counted.groupBy("bucket").agg(
+        F.max(F.struct("held", "root")).alias("top"), F.count("*").alias("groups")
+    ).where("groups > 1").select("bucket", F.col("top.root").alias("main"))
+    mixed = _with_possible_partner(placed.join(largest, "bucket"), sets, percent)
+    traits = sketched.join(mixed.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
+    mixed = mixed.join(traits.select("node", "traits"), "node")
+    of = lambda side: [F.col(c).alias(f"{c}_{side}") for c in ("root", "n", "own", "traits")]
+    outside = mixed.where("root != main").select("bucket", F.col("node").alias("a"), *of("a"))
+    met = outside.join(mixed.select("bucket", F.col("node").alias("b"), *of("b")), "bucket").where("root_a != root_b")
+    # Two groups can have no more in common than what either doesn't keep to itself.
+    common = F.least(F.col("n_a") - F.col("own_a"), F.col("n_b") - F.col("own_b"))
+    enough = 100 * common >= percent * (F.col("n_a") + F.col("n_b") - common)
+    links = _links(_distinct_pairs(met.where(enough & _may_be_similar(percent)), percent), sets, percent)
+    # What the hubs joined already hangs on its roots, so only new links are left to settle.
+    hung, joined = joined, connected_components(links.union(joined), scratch)
+    scratch.drop(hung)
     scratch.drop(sets, candidates)
 
     rooted = sketched.join(joined, "node", "left").select("key", "n_shingles", F.coalesce("root", "node").alias("root"))
