@@ -213,14 +213,16 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     ).where("groups > 1").select("bucket", F.col("top.root").alias("main"))
     mixed = _with_possible_partner(placed.join(largest, "bucket"), sets, percent)
     traits = sketched.join(mixed.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
-    mixed = mixed.join(traits.select("node", "traits"), "node")
-    of = lambda side: [F.col(c).alias(f"{c}_{side}") for c in ("root", "n", "own", "traits")]
+    mixed = mixed.join(traits.select("node", "traits", "bands"), "node")
+    of = lambda side: [F.col(c).alias(f"{c}_{side}") for c in ("root", "n", "own", "traits", "bands")]
     outside = mixed.where("root != main").select("bucket", F.col("node").alias("a"), *of("a"))
     met = outside.join(mixed.select("bucket", F.col("node").alias("b"), *of("b")), "bucket").where("root_a != root_b")
     # Two groups can have no more in common than what either doesn't keep to itself.
     common = F.least(F.col("n_a") - F.col("own_a"), F.col("n_b") - F.col("own_b"))
     enough = 100 * common >= percent * (F.col("n_a") + F.col("n_b") - common)
-    links = _links(_distinct_pairs(met.where(enough & _may_be_similar(percent)), percent), sets, percent)
+    # Two nodes can share many buckets, but meet in the first of them only.
+    once = F.col("bucket") == F.array_min(F.array_intersect("bands_a", "bands_b"))
+    links = _links(_distinct_pairs(met.where(enough & _may_be_similar(percent) & once), percent), sets, percent)
     # What the hubs joined already hangs on its roots, so only new links are left to settle.
     hung, joined = joined, connected_components(links.union(joined), scratch)
     scratch.drop(hung)
