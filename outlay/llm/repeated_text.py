@@ -7,11 +7,18 @@ have equal anchors at equal offsets, so only suffixes at anchors whose gram
 occurs twice are sorted: the text from the anchor on, and the text before it
 read backwards. Two windows around anchors are equal when both halves lie in
 one interval of common prefixes, which the two suffix arrays tell exactly.
+
+Anchors with equal surroundings are repeated as a whole, so one of them stands
+for all before anything is sorted. A gram that still has too many anchors for
+one task is split by the offsets that its windows can have: all windows of one
+half of the offsets share more text than the gram, and only anchors that agree
+on that text can share one of them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +32,7 @@ WINDOW = 400
 _DOUBLINGS = 6
 GRAM = 1 << _DOUBLINGS
 
-# Anchors sorted in one task. A gram with more than that is counted window by window instead.
+# Anchors sorted in one task. Groups with more of them are split.
 BUCKET = 10_000
 
 _BYTES = np.random.default_rng(23).integers(1, 2**63, 256, dtype=np.uint64)
@@ -46,9 +53,9 @@ def anchors(data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.ndar
     if len(data) < window:
         return none
     hashes = _gram_hashes(data)
-    bits = np.uint64(len(hashes).bit_length())
-    # Equal hashes count by position, so the leftmost wins in every copy of a window.
-    ranked = (hashes >> bits << bits) | np.arange(len(hashes), dtype=np.uint64)
+    # Half of the bits tell grams apart. Equal ones count by position, so the leftmost wins in every copy of a window.
+    half = np.uint64(32)
+    ranked = (hashes >> half << half) | np.arange(len(hashes), dtype=np.uint64)
     width = window - GRAM + 1
     padded = np.concatenate([ranked, np.full(-len(ranked) % width, np.uint64(2**64 - 1))]).reshape(-1, width)
     until = np.minimum.accumulate(padded, axis=1).ravel()
@@ -60,7 +67,7 @@ def anchors(data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.ndar
     np.add.at(inside, offsets[long], 1)
     np.add.at(inside, offsets[long + 1] - window + 1, -1)
     least = least[np.cumsum(inside[:-1]) > 0]
-    at = (least & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+    at = (least & np.uint64(2**32 - 1)).astype(np.int64)
     at = at[np.append(True, at[1:] != at[:-1])] if len(at) else at
     return at, hashes[at]
 
@@ -86,21 +93,45 @@ def _contexts(window: int):
         for batch in batches:
             for digest, text, places in zip(batch["digest"], batch["text"], batch["places"]):
                 data, places = text.as_buffer().to_pybytes(), places.as_py()
-                for some in (places[i : i + 4096] for i in range(0, len(places), 4096)):
-                    at = [p["at"] for p in some]
+                for at in (places[i : i + 4096] for i in range(0, len(places), 4096)):
                     yield pa.RecordBatch.from_arrays(
                         [
                             pa.array([digest.as_py()] * len(at), pa.binary()), pa.array(at, pa.int64()),
-                            pa.array([p["gram"] for p in some], pa.int64()), pa.array([p["held"] for p in some], pa.int64()),
                             pa.array([data[max(0, a - window + GRAM) : a] for a in at], pa.binary()),
                             pa.array([data[a : a + window] for a in at], pa.binary()),
                         ],
-                        ["digest", "at", "gram", "held", "before", "after"],
+                        ["digest", "at", "before", "after"],
                     )
 
     return run
 
 
+def _keyed(rows: DataFrame, window: int) -> DataFrame:
+    """Anchors that have a window at an offset from ``low`` to ``high``, with two hashes.
+
+    ``key`` is that of the text which all these windows share, ``same`` that of
+    all text they can reach.
+    """
+    return rows.where(F.length("before") + F.length("after") >= window).withColumns(
+        {
+            "key": F.expr(f"xxhash64(low, substring(before, -low, low), substring(after, 1, {window} - high))"),
+            "same": F.unhex(F.md5(F.concat(F.length("before").cast("string").cast("binary"), F.lit(b":"), "before", "after"))),
+        }
+    )
+
+
+def _halved(rows: DataFrame, window: int) -> DataFrame:
+    """Each anchor once for either half of its offsets, with the text that windows there can reach."""
+    middle = "(low + high) div 2"
+    lower = rows.selectExpr(
+        "row", "low", f"int({middle}) AS high", f"substring(before, -int({middle}), int({middle})) AS before", "after"
+    )
+    upper = rows.selectExpr(
+        "row", f"int({middle}) + 1 AS low", "high", "before", f"substring(after, 1, {window} - int({middle}) - 1) AS after"
+    )
+    return _keyed(lower.union(upper), window)
+
+
 def repeated_reach(before: list[bytes], after: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray]:
     """For each anchor the least and the largest offset in a window that two anchors share, or -1."""
     n = len(before)
@@ -128,30 +159,75 @@ def repeated_reach(before: list[bytes], after: list[bytes], window: int) -> tupl
 
 def _compared(window: int):
     def run(table: pa.Table) -> pa.Table:
+        _, group, held = np.unique(table["key"].to_numpy(), return_inverse=True, return_counts=True)
+        table = table.filter(pa.array(held[group] > 1))
         least, most = repeated_reach(table["before"].to_pylist(), table["after"].to_pylist(), window)
-        at, found = table["at"].to_numpy(), most >= 0
+        found = most >= 0
         return pa.table(
-            {
-                "digest": table["digest"].filter(pa.array(found)),
-                "start": pa.array((at - most)[found]),
-                "stop": pa.array((at - least + window)[found]),
-            }
+            {"row": table["row"].filter(pa.array(found)), "start": pa.array(-most[found]), "stop": pa.array(window - least[found])}
         )
 
     return run
 
 
+def _repeated_around(anchored: DataFrame, window: int, scratch: Scratch) -> DataFrame:
+    """row, start, stop: the repeated text around anchors, counted from the anchor.
+
+    ``anchored`` has row, before and after.
+    """
+    level = scratch.store(
+        _keyed(anchored.select("row", F.lit(0).alias("low"), F.lit(window - GRAM).alias("high"), "before", "after"), window)
+    )
+    spans, small = [], []
+    while True:
+        alike = scratch.store(
+            level.groupBy("same", "key", "low", "high", "before", "after").agg(F.min("row").alias("row"), F.count("*").alias("held"))
+        )
+        spans.append(
+            level.join(alike.where("held > 1").select("same"), "same", "left_semi").select(
+                "row", (-F.length("before")).cast("long").alias("start"), F.length("after").cast("long").alias("stop")
+            )
+        )
+        large = scratch.store(alike.groupBy("key").count().where(F.col("count") > BUCKET).select("key"))
+        if large.isEmpty():
+            small.append(alike)
+            break
+        small.append(alike.join(large, "key", "left_anti"))
+        level = scratch.store(_halved(alike.join(large, "key", "left_semi"), window))
+    few = reduce(DataFrame.union, [rows.select("row", "key", "before", "after") for rows in small])
+    buckets = max(1, -(-few.count() // BUCKET))
+    compared = (
+        few.withColumn("bucket", F.pmod(F.xxhash64("key"), F.lit(buckets)))
+        .groupBy("bucket")
+        .applyInArrow(_compared(window), "row long, start long, stop long")
+    )
+    return reduce(DataFrame.union, spans, compared)
+
+
+def _merged(spans: list[dict[str, int]]) -> list[dict[str, int]]:
+    """Maximal runs of spans that are sorted by their start."""
+    runs: list[dict[str, int]] = []
+    for span in spans:
+        if runs and span["start"] <= runs[-1]["stop"]:
+            runs[-1]["stop"] = max(runs[-1]["stop"], span["stop"])
+        else:
+            runs.append(span)
+    return runs
+
+
 def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in (batch.slice(i, 256) for batch in batches for i in range(0, len(batch), 256)):
-        kept = []
+        kept, removed = [], []
         for text, spans in zip(part["text"], part["spans"]):
             data, last, parts = text.as_buffer(), 0, []
-            for span in spans.as_py():
+            removed.append(_merged(spans.as_py()))
+            for span in removed[-1]:
                 parts.append(data[last : span["start"]])
                 last = span["stop"]
             kept.append(b"".join([*parts, data[last:]]))
         yield pa.RecordBatch.from_arrays(
-            [part["doc_id"], part["n_bytes"], part["spans"], pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "spans", "kept"]
+            [part["doc_id"], part["n_bytes"], pa.array(removed, part["spans"].type), pa.array(kept, pa.binary())],
+            ["doc_id", "n_bytes", "spans", "kept"],
         )
 
 
@@ -174,53 +250,27 @@ def without_repeated_text(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     copies = scratch.store(
         long.groupBy("digest").agg(F.count("*").alias("rows"), F.min("doc_id").alias("first_id"), F.first(F.octet_length("text")).alias("n"))
     )
-    found = scratch.store(long.select("digest", "text").mapInArrow(_anchored(window), "digest binary, at long, gram long"))
     # Copies of a text hold the same places, which count once.
-    found_once = found.distinct()
-    place = F.struct("digest", "at")
-    grams = found_once.groupBy("gram").agg(F.min(place).alias("one"), F.max(place).alias("other"), F.count("*").alias("held"))
-    repeated = found_once.join(grams.where("one != other").select("gram", "held"), "gram").groupBy("digest").agg(
-        F.collect_set(F.struct("at", "gram", "held")).alias("places")
-    )
+    found = scratch.store(long.select("digest", "text").mapInArrow(_anchored(window), "digest binary, at long, gram long").distinct())
+    grams = scratch.store(found.groupBy("gram").count().where("count > 1").select("gram"))
+    repeated = found.join(grams, "gram").groupBy("digest").agg(F.collect_list("at").alias("places"))
     # Copies of a text have the same anchors, so one row stands for them.
     wanted = repeated.join(copies.select("digest", "first_id"), "digest")
     inputs = long.join(wanted, (long.digest == wanted.digest) & long.doc_id.eqNullSafe(wanted.first_id)).select(
         long.digest, "text", "places"
     )
     around = scratch.store(
-        inputs.mapInArrow(_contexts(window), "digest binary, at long, gram long, held long, before binary, after binary")
+        inputs.mapInArrow(_contexts(window), "digest binary, at long, before binary, after binary").withColumn(
+            "row", F.monotonically_increasing_id()
+        )
     )
-    scratch.drop(found)
+    scratch.drop(found, grams)
 
-    few = around.where(F.col("held") <= BUCKET)
-    buckets = max(1, -(-few.count() // BUCKET))
-    spans = (
-        few.withColumn("bucket", F.pmod(F.xxhash64("gram"), F.lit(buckets)))
-        .groupBy("bucket")
-        .applyInArrow(_compared(window), "digest binary, start long, stop long")
-    )
-    many = around.where(F.col("held") > BUCKET).select("digest", "at", F.concat("before", "after").alias("of"), F.length("before").alias("from"))
-    windows = many.where(F.length("of") >= window).select(
-        "digest", F.col("at") - F.col("from"), F.explode(F.sequence(F.lit(1), F.length("of") - window + 1)).alias("i"), "of"
-    ).toDF("digest", "base", "i", "of")
-    windows = windows.select("digest", (F.col("base") + F.col("i") - 1).alias("start"), F.md5(F.substring("of", F.col("i"), F.lit(window))).alias("window"))
-    hot = windows.groupBy("window").agg(F.min(F.struct("digest", "start")).alias("one"), F.max(F.struct("digest", "start")).alias("other"))
-    spans = spans.union(
-        windows.join(hot.where("one != other").select("window"), "window").select("digest", "start", F.col("start") + window)
-    )
-    spans = spans.union(copies.where("rows > 1").select("digest", F.lit(0).cast("long"), F.col("n").cast("long")))
-    merged = F.aggregate(
-        F.array_sort(F.collect_set(F.struct("start", "stop"))),
-        F.expr(f"cast(array() as {SPANS})"),
-        lambda done, s: F.when(
-            (F.size(done) > 0) & (F.element_at(done, -1).stop >= s.start),
-            F.concat(
-                F.slice(done, 1, F.size(done) - 1),
-                F.array(F.struct(F.element_at(done, -1).start.alias("start"), F.greatest(F.element_at(done, -1).stop, s.stop).alias("stop"))),
-            ),
-        ).otherwise(F.concat(done, F.array(s))),
-    )
-    removed = scratch.store(spans.groupBy("digest").agg(merged.alias("spans")))
+    spans = _repeated_around(around, window, scratch).join(around.select("row", "digest", "at"), "row")
+    spans = spans.select("digest", F.col("at") + F.col("start"), F.col("at") + F.col("stop")).union(
+        copies.where("rows > 1").select("digest", F.lit(0).cast("long"), F.col("n").cast("long"))
+    ).toDF("digest", "start", "stop")
+    removed = scratch.store(spans.groupBy("digest").agg(F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("spans")))
     scratch.drop(around)
     rows = texts.join(removed, "digest", "left").select(
         "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), F.coalesce("spans", F.expr(f"cast(array() as {SPANS})")).alias("spans"), "text"

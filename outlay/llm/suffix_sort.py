@@ -68,7 +68,7 @@ def sorted_with_prefixes(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Order of ``strings`` and each one's common prefix with the one before it in that order."""
     words = np.frombuffer(b"".join(s[:SHALLOW].ljust(SHALLOW, b"\0") for s in strings), dtype=">u8").reshape(-1, 2)
     shallow = np.lexsort((words[:, 1], words[:, 0]))
-    first = np.append(True, (words[shallow[1:]] != words[shallow[:-1]]).any(axis=1))
+    first = np.append(True, (words[shallow[1:]] != words[shallow[:-1]]).any(axis=1))[: len(strings)]
     edges = np.append(np.flatnonzero(first), len(strings)).tolist()
     order, prefixes, last = [], [], b""
     for a, b in zip(edges[:-1], edges[1:]):

@@ -65,8 +65,14 @@ def test_repeated_text_equals_counting_all_windows(spark, data_dir, real_texts,
 
 def test_grams_with_very_many_anchors_give_the_same_removal(spark, odd_texts, monkeypatch):
     monkeypatch.setattr("outlay.llm.repeated_text.BUCKET", 2)
-    found = without_repeated_text(frame(spark, odd_texts)).collect()
-    expected = plain_removal(dict(enumerate(odd_texts)), 400)
+    # Invented texts that share between 300 and 700 letters around one place, each with other letters beyond.
+    rng = random.Random(12)
+    letters = lambda n: "".join(rng.choices("abcdefgh", k=n))
+    shared = letters(700)
+    cuts = [(rng.randint(0, 200), rng.randint(500, 700)) for _ in range(40)]
+    texts = odd_texts + [letters(rng.randint(0, 300)) + shared[a:b] + letters(rng.randint(0, 300)) for a, b in cuts]
+    found = without_repeated_text(frame(spark, texts)).collect()
+    expected = plain_removal(dict(enumerate(texts)), 400)
     assert {r.doc_id: (r.n_bytes, r.n_removed, len(r.spans), hashlib.sha256(r.kept).hexdigest()) for r in found} == expected
 
 
