@@ -173,12 +173,9 @@ def _compared(window: int):
 def _repeated_around(anchored: DataFrame, window: int, scratch: Scratch) -> DataFrame:
     """row, start, stop: the repeated text around anchors, counted from the anchor.
 
-    ``anchored`` has row, before and after.
+    ``anchored`` is a stored table of _keyed rows.
     """
-    level = scratch.store(
-        _keyed(anchored.select("row", F.lit(0).alias("low"), F.lit(window - GRAM).alias("high"), "before", "after"), window)
-    )
-    spans, small = [], []
+    level, spans, small = anchored, [], []
     while True:
         alike = scratch.store(
             level.groupBy("same", "key", "low", "high", "before", "after").agg(F.min("row").alias("row"), F.count("*").alias("held"))
@@ -259,11 +256,10 @@ def without_repeated_text(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     inputs = long.join(wanted, (long.digest == wanted.digest) & long.doc_id.eqNullSafe(wanted.first_id)).select(
         long.digest, "text", "places"
     )
-    around = scratch.store(
-        inputs.mapInArrow(_contexts(window), "digest binary, at long, before binary, after binary").withColumn(
-            "row", F.monotonically_increasing_id()
-        )
+    anchored = inputs.mapInArrow(_contexts(window), "digest binary, at long, before binary, after binary").select(
+        "*", F.monotonically_increasing_id().alias("row"), F.lit(0).alias("low"), F.lit(window - GRAM).alias("high")
     )
+    around = scratch.store(_keyed(anchored, window))
     scratch.drop(found, grams)
 
     spans = _repeated_around(around, window, scratch).join(around.select("row", "digest", "at"), "row")
@@ -271,7 +267,7 @@ def without_repeated_text(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         copies.where("rows > 1").select("digest", F.lit(0).cast("long"), F.col("n").cast("long"))
     ).toDF("digest", "start", "stop")
     removed = scratch.store(spans.groupBy("digest").agg(F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("spans")))
-    scratch.drop(around)
+    scratch.drop_all_but(removed)
     rows = texts.join(removed, "digest", "left").select(
         "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), F.coalesce("spans", F.expr(f"cast(array() as {SPANS})")).alias("spans"), "text"
     )
