@@ -16,6 +16,15 @@ def iso_date(text: Column) -> Column:
     )
 
 
+# Other ways in which card rows write a day: the exact text and its format.
+OTHER_DATES = ((r"^[0-9]{4}/[0-9]{2}/[0-9]{2}\z", "yyyy/MM/dd"), (r"^[0-9]{2}\.[0-9]{2}\.[0-9]{4}\z", "dd.MM.yyyy"))
+
+
+def otherwise_written_date(text: Column) -> Column:
+    """The DATE written as yyyy/MM/dd or dd.MM.yyyy, or null for any other text or an impossible day."""
+    return F.coalesce(*[F.when(text.rlike(exact), F.try_to_date(text, form)) for exact, form in OTHER_DATES])
+
+
 def day_name(date: Column) -> Column:
     """Full English day name, such as 'Saturday'."""
     return F.date_format(date, "EEEE")

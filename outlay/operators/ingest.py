@@ -6,10 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outlay import schemas
-from outlay.functions.dates import iso_date
+from outlay.functions.dates import iso_date, otherwise_written_date
 
 BAD_DATE = "bad_date"
 NULL_AMOUNT = "null_amount"
+EPOCH = "1970-01-01 00:00:00"
+# Order key of a delivery without a load time: after every timed delivery.
+LATEST_LAST = 2**63 - 1
 
 
 def reject_reason(date_text: Column, amount: Column) -> Column:
@@ -49,6 +52,11 @@ def quarantine_rows(raw: DataFrame) -> DataFrame:
     ).where(F.col("reason").isNotNull())
 
 
+def recoverable_date(date_text: Column, amount: Column) -> Column:
+    """The day of a rejected row that only writes its date in another way, else null."""
+    return F.when(amount.isNotNull(), otherwise_written_date(date_text))
+
+
 def quarantine_summary(raw: DataFrame) -> DataFrame:
     """Rejected rows per load day and reason, with their share of the day's load.
 
@@ -89,3 +97,28 @@ def batch_rows(batches: DataFrame) -> DataFrame:
         "transaction_id", "employee", "company", "department", "category", "merchant",
         F.bround("amount", 2).alias("amount"), F.col("batch_date").alias("date"), F.lit("transaction").alias("type"),
     )
+
+
+def keep_latest_delivery(rows: DataFrame, *also: str) -> DataFrame:
+    """One row per transaction_id: the latest ingested_at, then the smallest of the
+    remaining columns in schema order, nulls first.
+
+    The rule picks the same row from any union of deliveries, so merging in
+    batches, in any order or twice gives the same table. It is an aggregate
+    (the least struct of an order key and the row) with partial combining, so
+    many deliveries of one id never meet in one task. ``also`` names columns
+    that depend on the id and are kept.
+    """
+    rest = [c for c in schemas.BRONZE_COLUMNS if c not in ("transaction_id", "ingested_at")]
+    newest_first = F.coalesce(
+        -F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), F.col("ingested_at")),
+        F.lit(LATEST_LAST),
+    )
+    ranked = F.struct(
+        newest_first.alias("_order"), *[F.col(c) for c in rest], F.col("ingested_at")
+    )
+    picked = rows.groupBy("transaction_id", *also).agg(F.min(ranked).alias("_pick"))
+    return picked.select(
+        *[F.col(c) if c == "transaction_id" else F.col(f"_pick.{c}").alias(c) for c in schemas.BRONZE_COLUMNS],
+        *also,
+    )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from outlay import schemas
 from outlay.operators import cashback, design, sequential
+from outlay.operators.lift import spend_lift
 from outlay.plans import inputs
 from outlay.plans.experiment import (
     SILVER_TABLE,
@@ -108,6 +109,11 @@ def filter_in_experiment(spark: SparkSession, tables: str) -> DataFrame:
     return cashback.filter_in_experiment(inputs.gold(spark, tables))
 
 
+def experiment_lift_report(spark: SparkSession, tables: str) -> DataFrame:
+    """What arm B's cashback changed in the spend per transaction of each category, and what it cost."""
+    return spend_lift(silver_enrich(spark, tables))
+
+
 def category_baseline(spark: SparkSession, tables: str) -> DataFrame:
     return design.category_baseline(inputs.silver(spark, tables))
 
@@ -280,3 +286,25 @@ TXN_NUMBER_SQL = with_views(
 FROM silver""",
     "silver",
 )
+EXPERIMENT_LIFT_REPORT_SQL = with_views(
+    """, paid AS (SELECT * FROM silver WHERE cashback_rate IS NOT NULL),
+figures AS (
+  SELECT category, count(*) FILTER (WHERE experiment_group = 'A') AS n_A, count(*) FILTER (WHERE experiment_group = 'B') AS n_B,
+         avg(amount) FILTER (WHERE experiment_group = 'A') AS mean_A, avg(amount) FILTER (WHERE experiment_group = 'B') AS mean_B,
+         avg(cashback_amount) FILTER (WHERE experiment_group = 'B')
+           - avg(cashback_amount) FILTER (WHERE experiment_group = 'A') AS cashback_cost,
+         count(DISTINCT company) AS m
+  FROM paid GROUP BY category),
+influence AS (
+  SELECT p.category, p.company,
+         sum(CASE WHEN experiment_group = 'B' THEN (amount - mean_B) / n_B ELSE -(amount - mean_A) / n_A END) AS u
+  FROM paid p JOIN figures f USING (category) WHERE n_A > 0 AND n_B > 0 GROUP BY p.category, p.company),
+errors AS (SELECT category, sum(u * u) AS squares FROM influence GROUP BY category),
+lifts AS (
+  SELECT f.*, mean_B - mean_A AS spend_lift, CASE WHEN m > 1 THEN sqrt(m / (m - 1) * squares) END AS std_error
+  FROM figures f LEFT JOIN errors USING (category))
+SELECT category, n_A, n_B, mean_A, mean_B, spend_lift, cashback_cost, std_error,
+       spend_lift - 1.959964 * std_error AS ci_low, spend_lift + 1.959964 * std_error AS ci_high
+FROM lifts""",
+    "silver",
+)

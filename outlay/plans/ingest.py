@@ -7,14 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from outlay import schemas
-from outlay.operators.ingest import batch_rows, bronze_rows, quarantine_rows
+from outlay.operators.ingest import batch_rows, bronze_rows, keep_latest_delivery, quarantine_rows, recoverable_date
 from outlay.operators.spelling import conform_card_text, unknown_merchants
 from outlay.sources.sinks import path_exists, write_path
 
-EPOCH = "1970-01-01 00:00:00"
-# Order key of a delivery without a load time: after every timed delivery.
-LATEST_LAST = 2**63 - 1
-
 # Each load goes to its own sub-partition below the date, so replaying a
 # load replaces exactly the files that load wrote.
 LOAD_COLUMN = "load_id"
@@ -23,6 +19,8 @@ CONFORMED = StructType(schemas.BRONZE.fields + [StructField("merchant_known", Bo
 # The bronze-by-id table lies in hash buckets of transaction_id.
 BUCKET_COLUMN = "id_bucket"
 BY_ID_ON_DISK = StructType(schemas.BRONZE.fields + [StructField(BUCKET_COLUMN, StringType(), True)])
+# Marks the bronze partitions of rows that came from a load's quarantine.
+RECOVERED = "-recovered"
 QUARANTINE_ON_DISK = StructType(
     schemas.QUARANTINE.fields + [StructField(LOAD_COLUMN, StringType(), True)]
 )
@@ -70,10 +68,46 @@ def read_bronze(spark: SparkSession, bronze_path: str, load_id: str | None = Non
 
 
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
-    df = spark.read.schema(QUARANTINE_ON_DISK).parquet(quarantine_path)
+    """Rejected rows. A row without a reason only marks a load that has none left."""
+    df = spark.read.schema(QUARANTINE_ON_DISK).parquet(quarantine_path).where("reason IS NOT NULL")
     return df.select(*[f.name for f in schemas.QUARANTINE.fields])
 
 
+def recover_quarantined(spark: SparkSession, bronze_path: str, quarantine_path: str) -> int:
+    """Move rejected rows whose date is only written in another way into bronze; returns their number.
+
+    The rows of each load go to bronze partitions of their own, and only then
+    does the load's quarantine lose them. A run that stops anywhere can be
+    started again: loads still in quarantine replace what they wrote to bronze
+    before, and finished loads have nothing left to move.
+    """
+    rejected = spark.read.schema(QUARANTINE_ON_DISK).parquet(quarantine_path).where("reason IS NOT NULL")
+    day = recoverable_date(F.col("date"), F.col("amount"))
+    moved = rejected.where(day.isNotNull())
+    loads = [r[0] for r in moved.select(LOAD_COLUMN).distinct().collect()]
+    count = 0
+    for load in loads:
+        of_load = F.col(LOAD_COLUMN) == F.lit(load)
+        rows = bronze_rows(moved.where(of_load).withColumn("date", day.cast("string")))
+        count += write_path(
+            rows.withColumn(LOAD_COLUMN, F.lit(f"{load}{RECOVERED}")),
+            bronze_path,
+            partition_by=["date", LOAD_COLUMN],
+            dynamic_partitions=True,
+        )
+        # The marking row makes Spark replace the partition even if nothing else is left in it.
+        mark = spark.createDataFrame([(load,)], f"{LOAD_COLUMN} string")
+        left = rejected.where(of_load & day.isNull()).unionByName(mark, allowMissingColumns=True)
+        write_path(left, quarantine_path, partition_by=[LOAD_COLUMN], dynamic_partitions=True)
+    return count
+
+
+def read_recovered(spark: SparkSession, bronze_path: str) -> DataFrame:
+    """The bronze rows that came out of quarantine."""
+    df = spark.read.schema(BRONZE_ON_DISK).parquet(bronze_path)
+    return df.where(F.col(LOAD_COLUMN).endswith(RECOVERED)).select(*schemas.BRONZE_COLUMNS)
+
+
 def conform_bronze(bronze: DataFrame, merchants: DataFrame, conformed_path: str, unknown_path: str) -> int:
     """Store card rows spelt as the lookups do, and the unknown merchants with their row counts.
 
@@ -88,31 +122,6 @@ def read_conformed(spark: SparkSession, conformed_path: str) -> DataFrame:
     return spark.read.schema(CONFORMED).parquet(conformed_path)
 
 
-def keep_latest_delivery(rows: DataFrame, *also: str) -> DataFrame:
-    """One row per transaction_id: the latest ingested_at, then the smallest of the
-    remaining columns in schema order, nulls first.
-
-    The rule picks the same row from any union of deliveries, so merging in
-    batches, in any order or twice gives the same table. It is an aggregate
-    (the least struct of an order key and the row) with partial combining, so
-    many deliveries of one id never meet in one task. ``also`` names columns
-    that depend on the id and are kept.
-    """
-    rest = [c for c in schemas.BRONZE_COLUMNS if c not in ("transaction_id", "ingested_at")]
-    newest_first = F.coalesce(
-        -F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), F.col("ingested_at")),
-        F.lit(LATEST_LAST),
-    )
-    ranked = F.struct(
-        newest_first.alias("_order"), *[F.col(c) for c in rest], F.col("ingested_at")
-    )
-    picked = rows.groupBy("transaction_id", *also).agg(F.min(ranked).alias("_pick"))
-    return picked.select(
-        *[F.col(c) if c == "transaction_id" else F.col(f"_pick.{c}").alias(c) for c in schemas.BRONZE_COLUMNS],
-        *also,
-    )
-
-
 def _bucketed(rows: DataFrame, buckets: int) -> DataFrame:
     """Rows with the bucket of their id: its number and the number of all buckets."""
     number = F.pmod(F.xxhash64("transaction_id"), F.lit(buckets))

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from outlay.operators.anomalies import enrich_ledger
 from outlay.operators.cashback import enrich_silver, experiment_metrics
 from outlay.operators.design import power_table, sequential_plan
-from outlay.operators.ingest import bronze_rows
+from outlay.operators.ingest import bronze_rows, keep_latest_delivery
+from outlay.operators.ledger import card_ledger_rows, subscription_ledger_rows, union_ledger, update_by_key
 from outlay.plans.ledger import assemble_ledger, read_ledger, write_ledger
 from outlay.sources.tables import read_source
 from outlay.sources.workspace import new_workspace
@@ -63,5 +64,14 @@ def stored_ledger(spark: SparkSession, tables: str) -> DataFrame:
     return read_ledger(spark, path)
 
 
+def stored_single_ledger(spark: SparkSession, tables: str) -> DataFrame:
+    """As stored_ledger, but of repeated deliveries of a card transaction only the latest."""
+    charges = subscription_ledger_rows(read_source(spark, tables, "subscription_feed"))
+    rows = union_ledger(card_ledger_rows(keep_latest_delivery(bronze(spark, tables))), charges)
+    path = f"{new_workspace(spark, 'ledger')}/ledger"
+    write_ledger(update_by_key(rows, read_source(spark, tables, "ledger_corrections")), path)
+    return read_ledger(spark, path)
+
+
 def enriched(spark: SparkSession, tables: str) -> DataFrame:
     return enrich_ledger(stored_ledger(spark, tables))

@@ -24,6 +24,18 @@ _CTES: dict[str, tuple[tuple[str, ...], str]] = {
     AND regexp_full_match(date, '{ISO_DATE}')
     AND try_strptime(date, '%Y-%m-%d') IS NOT NULL)""",
     ),
+    "latest": (
+        ("bronze",),
+        """latest AS (
+  SELECT * EXCLUDE (pick) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY transaction_id
+      ORDER BY ingested_at DESC, employee ASC NULLS FIRST, company ASC NULLS FIRST,
+               department ASC NULLS FIRST, category ASC NULLS FIRST, merchant ASC NULLS FIRST,
+               amount ASC NULLS FIRST, date ASC NULLS FIRST, type ASC NULLS FIRST,
+               memo ASC NULLS FIRST) AS pick
+    FROM bronze) WHERE pick = 1)""",
+    ),
     "armed": (
         ("bronze",),
         """armed AS (

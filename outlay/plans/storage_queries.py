@@ -23,6 +23,8 @@ from outlay.plans.ingest import (
     read_bronze,
     read_bronze_by_id,
     read_conformed,
+    read_recovered,
+    recover_quarantined,
     upsert_bronze_by_id,
 )
 from outlay.plans.sql_fragments import ISO_DATE, with_views
@@ -92,6 +94,15 @@ def ingest_quarantine_summary(spark: SparkSession, tables: str) -> DataFrame:
     return quarantine_summary(inputs.card_feed(spark, tables))
 
 
+def quarantine_recovery(spark: SparkSession, tables: str) -> DataFrame:
+    """Ingest the card feed, then bring rows whose date is merely written otherwise from quarantine into bronze."""
+    root = new_workspace(spark, "recovery")
+    bronze, quarantine = f"{root}/bronze", f"{root}/quarantine"
+    ingest_card_feed(inputs.card_feed(spark, tables), bronze, quarantine, "feed")
+    recover_quarantined(spark, bronze, quarantine)
+    return read_recovered(spark, bronze)
+
+
 def table_overwrite(spark: SparkSession, tables: str) -> DataFrame:
     """Write early bronze rows to a date-partitioned named table, then overwrite it whole."""
     root = new_workspace(spark, "overwrite")
@@ -154,17 +165,13 @@ SCHEMA_MERGE_SQL = with_views(
     + " FROM bronze",
     "bronze",
 )
-UPSERT_BY_ID_SQL = with_views(
-    f"""SELECT {_BRONZE_COLS} FROM (
-  SELECT *, row_number() OVER (
-    PARTITION BY transaction_id
-    ORDER BY ingested_at DESC, employee ASC NULLS FIRST, company ASC NULLS FIRST,
-             department ASC NULLS FIRST, category ASC NULLS FIRST, merchant ASC NULLS FIRST,
-             amount ASC NULLS FIRST, date ASC NULLS FIRST, type ASC NULLS FIRST,
-             memo ASC NULLS FIRST) AS pick
-  FROM bronze) WHERE pick = 1""",
-    "bronze",
-)
+UPSERT_BY_ID_SQL = with_views(f"SELECT {_BRONZE_COLS} FROM latest", "latest")
+# Dates in the two other formats that are read; a deviating text gives null.
+_OTHER_DATE = """CASE WHEN regexp_full_match(date, '[0-9]{4}/[0-9]{2}/[0-9]{2}') THEN CAST(try_strptime(date, '%Y/%m/%d') AS DATE)
+            WHEN regexp_full_match(date, '[0-9]{2}[.][0-9]{2}[.][0-9]{4}') THEN CAST(try_strptime(date, '%d.%m.%Y') AS DATE) END"""
+QUARANTINE_RECOVERY_SQL = f"""SELECT transaction_id, employee, company, department, category, merchant,
+       round_even(amount, 2) AS amount, {_OTHER_DATE} AS date, type, ingested_at, memo
+FROM card_txns WHERE amount IS NOT NULL AND {_OTHER_DATE} IS NOT NULL"""
 _DEPARTMENTS = "SELECT unnest(['Engineering', 'Marketing', 'Sales', 'Finance', 'HR', 'Operations']) AS v"
 
 

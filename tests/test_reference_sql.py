@@ -55,6 +55,11 @@ CASES = {
     "card_text_conform": (sq.card_text_conform, sq.CARD_TEXT_CONFORM_SQL, False),
     "subscription_reconciliation": (bq.subscription_reconciliation, bq.SUBSCRIPTION_RECONCILIATION_SQL, False),
     "company_card_statement": (bq.company_card_statement, bq.COMPANY_CARD_STATEMENT_SQL, False),
+    "duplicate_charge_review": (bq.duplicate_charge_review, bq.DUPLICATE_CHARGE_REVIEW_SQL, False),
+    "misfiled_charge_review": (bq.misfiled_charge_review, bq.MISFILED_CHARGE_REVIEW_SQL, False),
+    "month_close_restatement": (bq.month_close_restatement, bq.MONTH_CLOSE_RESTATEMENT_SQL, False),
+    "experiment_lift_report": (xq.experiment_lift_report, xq.EXPERIMENT_LIFT_REPORT_SQL, False),
+    "quarantine_recovery": (sq.quarantine_recovery, sq.QUARANTINE_RECOVERY_SQL, False),
     "date_bounds": (lq.date_bounds, lq.DATE_BOUNDS_SQL, False),
     "filter_members": (lq.filter_members, lq.FILTER_MEMBERS_SQL, False),
     "filter_date_range": (lq.filter_date_range, lq.FILTER_DATE_RANGE_SQL, False),
