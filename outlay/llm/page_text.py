@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html import unescape
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
@@ -60,10 +61,13 @@ END_FOREIGN = frozenset(
 # Their parts stand apart from each other.
 _APART = frozenset("math:mfrac math:mroot math:mtable math:mtr".split())
 
-_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[|<[!?][^>]*>?|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[|<[!?][^>]*>?|<(/?)([A-Za-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)(>?)", re.S)
 _ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 _UNDRAWN = re.compile(r"(?<![\w-])(?:display\s*=\s*[\"']?none|visibility\s*=\s*[\"']?(?:hidden|collapse))", re.I)
-_HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse)", re.I)
+_HIDING = re.compile(r"display\s*:\s*none", re.I)
+_VISIBILITY = re.compile(r"visibility\s*:\s*(visible|hidden|collapse)", re.I)
+# As in browsers, elements don't nest deeper; those beyond stand beside each other.
+DEEPEST = 512
 
 
 def _attributes(attributes: str) -> dict[str, str]:
@@ -80,6 +84,27 @@ def _hidden(tag: str, attributes: str) -> bool:
     return "hidden" in found or bool(_HIDING.search(unescape(found.get("style", "")))) or (tag == "dialog" and "open" not in found)
 
 
+def _drawn(attributes: str, inherited: bool) -> bool:
+    """Whether an element's own text is drawn; the elements in it may choose otherwise."""
+    if "visibility" not in attributes.lower():
+        return inherited
+    chosen = _VISIBILITY.findall(unescape(_attributes(attributes).get("style", "")))
+    return chosen[-1].lower() == "visible" if chosen else inherited
+
+
+def _button_label(attributes: str) -> str:
+    """What a button made with an input element says; empty for other inputs."""
+    found = _attributes(attributes)
+    usual = {"submit": "Submit", "reset": "Reset", "button": ""}.get(found.get("type", "").lower())
+    return "" if usual is None else unescape(found.get("value", usual))
+
+
+def _columns(attributes: str) -> int:
+    """Number of columns that a table cell spans."""
+    number = re.match(r"\s*\d{1,9}", _attributes(attributes).get("colspan", "")) if "colspan" in attributes.lower() else None
+    return min(max(int(number[0]), 1), 1000) if number else 1
+
+
 def elements(html: str) -> Iterator[tuple[str, str, str]]:
     """("start", tag, attributes), ("end", tag, "") and ("text", text, "") in tree order, every start with its end."""
     opened: list[str] = []
@@ -104,6 +129,9 @@ def elements(html: str) -> Iterator[tuple[str, str, str]]:
             break
         at = found.end()
         tag = (found[2] or "").lower()
+        if tag and not found[4]:
+            # The page ends inside a tag, which shows nothing.
+            break
         if not tag:
             if found[0] == "<![CDATA[":
                 stop = html.find("]]>" if spaces[-1] else ">", at)
@@ -147,6 +175,8 @@ def elements(html: str) -> Iterator[tuple[str, str, str]]:
                     last = i
             if last is not None:
                 yield from closed(last)
+        if len(opened) >= DEEPEST:
+            yield from closed(DEEPEST - 1)
         if opened and opened[-1] in _APART:
             yield "text", " ", ""
         yield "start", tag, found[3]
@@ -168,7 +198,8 @@ def elements(html: str) -> Iterator[tuple[str, str, str]]:
 class _Flow:
     """Lines of one block context: the page or a table cell."""
 
-    def __init__(self) -> None:
+    def __init__(self, columns: int = 1) -> None:
+        self.columns = columns
         self.lines: list[str] = []
         self.inline: list[str] = []
         self.gap = 0
@@ -229,17 +260,28 @@ class _Choice:
         return [label for label in self.labels if label] if self.is_list else [] if at is None else [self.labels[at]]
 
 
-def _aligned(rows: list[list[list[str]]]) -> list[str]:
-    """Lines of a table whose cells hold lines of their own; columns as wide as their widest cell but the last."""
-    widths: list[int] = []
+def _aligned(rows: list[list[_Flow]]) -> list[str]:
+    """Lines of a table whose cells hold lines of their own.
+
+    Columns are as wide as their widest cell, but the last of a row needs no
+    width. Cells over several columns widen the last of them if they must.
+    """
+    widths: dict[int, int] = {}
+    across = lambda at, columns: sum(widths.get(k, 0) for k in range(at, at + columns)) + 2 * (columns - 1)
+    placed = []
     for row in rows:
-        for k, cell in enumerate(row[:-1]):
-            widths += [0] * (k + 1 - len(widths))
-            widths[k] = max(widths[k], max(map(len, cell), default=0))
+        ends = list(accumulate(cell.columns for cell in row))
+        placed.append([(cell, end - cell.columns) for cell, end in zip(row, ends)])
+    for cell, at in sorted((p for row in placed for p in row[:-1]), key=lambda p: p[0].columns):
+        missing = max(map(len, cell.lines), default=0) - across(at, cell.columns)
+        if missing > 0:
+            last = at + cell.columns - 1
+            widths[last] = widths.get(last, 0) + missing
     lines = []
-    for row in rows:
-        for i in range(max(map(len, row), default=0)):
-            parts = [(cell[i] if i < len(cell) else "").ljust(widths[k] if k < len(row) - 1 else 0) for k, cell in enumerate(row)]
+    for row in placed:
+        sizes = [across(at, cell.columns) for cell, at in row[:-1]] + [0]
+        for i in range(max((len(cell.lines) for cell, _ in row), default=0)):
+            parts = [(cell.lines[i] if i < len(cell.lines) else "").ljust(size) for (cell, _), size in zip(row, sizes)]
             lines.append("  ".join(parts).rstrip())
     return [line for line in lines if line]
 
@@ -247,9 +289,13 @@ def _aligned(rows: list[list[list[str]]]) -> list[str]:
 def visible_text(html: str | None) -> str:
     """All visible text of a page; empty for null, and never an error for broken markup."""
     flows = [_Flow()]
-    tables: list[list[list[list[str]]]] = []
+    tables: list[list[list[_Flow]]] = []
     choices: list[_Choice] = []
     unseen = 0
+    # Whether text is drawn, for the page and each open element.
+    drawn = [True]
+    # How many elements are open inside each details element that is shut, and whether its summary is still to come.
+    shut: list[tuple[int, bool]] = []
     for kind, name, attributes in elements(html or ""):
         flow = flows[-1]
         if kind == "start":
@@ -258,7 +304,17 @@ def visible_text(html: str | None) -> str:
             if unseen or not in_menu and _hidden(name, attributes):
                 unseen += 1
                 continue
-            if name == "select":
+            if shut and shut[-1][0] == len(drawn):
+                if name != "summary" or not shut[-1][1]:
+                    unseen += 1
+                    continue
+                shut[-1] = len(drawn), False
+            drawn.append(_drawn(attributes, drawn[-1]))
+            if name == "details" and "open" not in _attributes(attributes):
+                shut.append((len(drawn), True))
+            if name == "input" and drawn[-1] and _button_label(attributes):
+                flow.inline += [" ", _button_label(attributes), " "]
+            elif name == "select":
                 choices.append(_Choice(attributes))
                 flows.append(_Flow())
             elif name == "optgroup" and choices:
@@ -281,7 +337,7 @@ def visible_text(html: str | None) -> str:
             elif name in _CELLS and tables:
                 if not tables[-1]:
                     tables[-1].append([])
-                flows.append(_Flow())
+                flows.append(_Flow(_columns(attributes)))
             elif name in BLOCKS:
                 flow.break_line(int(name in SPACED and not (flow.lists and name in ("ul", "ol"))))
                 if name in ("ul", "ol", "menu", "dir"):
@@ -297,7 +353,11 @@ def visible_text(html: str | None) -> str:
         elif kind == "end":
             if unseen:
                 unseen -= 1
-            elif name == "select":
+                continue
+            if shut and shut[-1][0] == len(drawn):
+                shut.pop()
+            drawn.pop()
+            if name == "select":
                 flows.pop()
                 choice = choices.pop()
                 if choice.is_list:
@@ -317,7 +377,7 @@ def visible_text(html: str | None) -> str:
                 flow.gap = 1
             elif name in _CELLS and len(flows) > 1 and tables:
                 flow.break_line()
-                tables[-1][-1].append(flows.pop().lines)
+                tables[-1][-1].append(flows.pop())
             elif name in BLOCKS and name != "tr":
                 flow.break_line(int(name in SPACED and not (len(flow.lists) > 1 and name in ("ul", "ol"))))
                 if name in ("ul", "ol", "menu", "dir") and flow.lists:
@@ -326,7 +386,7 @@ def visible_text(html: str | None) -> str:
                     flow.mark = ""
                 elif name in PREFORMATTED:
                     flow.kept -= 1
-        elif not unseen:
+        elif not unseen and drawn[-1] and not (shut and shut[-1][0] == len(drawn)):
             flow.inline.append(name)
     flows[0].break_line()
     return "\n".join(flows[0].lines)

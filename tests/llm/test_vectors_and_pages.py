@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 
 from outlay.llm import queries
 from outlay.llm.nearest_vectors import nearest_by_product
-from outlay.llm.page_text import visible_text
+from outlay.llm.page_text import rendered_pages, visible_text
 from outlay.llm.suffix_sort import sorted_with_prefixes
 
 
@@ -75,3 +77,31 @@ def test_suffix_order_and_common_prefixes():
 )
 def test_page_layout(html, text):
     assert visible_text(html).replace("looseopen", "loose open") == text
+
+
+def test_what_is_drawn_of_details_buttons_and_veiled_elements():
+    assert visible_text("<details>a<summary>Head</summary><p>body</p><summary>no</summary></details>after") == "Head\nafter"
+    assert visible_text("<details open><summary>Head</summary>body</details>") == "Head\nbody"
+    assert visible_text('<input type=submit value="Pay &amp; go"><input type="text" value="x"><input type=reset>') == "Pay & go Reset"
+    veiled = '<div style="visibility:hidden">a<b style="visibility: visible">b<i>c</i></b>d</div>e'
+    assert visible_text(veiled) == "bc\ne"
+    assert visible_text("<p title=it's>one</p><p>two") == "one\n\ntwo"
+
+
+def test_cells_over_several_columns_keep_the_columns_aligned():
+    rows = "<tr><td colspan=2>both<td>c</tr><tr><td>a<td>long one<td>d</tr><tr><td colspan=99>title</tr>"
+    assert visible_text(f"<table>{rows}</table>").split("\n") == ["both         c", "a  long one  d", "title"]
+
+
+@pytest.mark.parametrize("part", ["<a ", "<div>", "<b", '<a b="', "<table><tr><td>x", "<ul><li>x", "<p><b></i>", "<svg><p>"])
+def test_broken_pages_of_a_megabyte_take_seconds(part):
+    begun = time.process_time()
+    visible_text(part * (1_000_000 // len(part)))
+    assert time.process_time() - begun < 60
+
+
+def test_the_pages_query_returns_every_page(spark, data_dir):
+    pages = spark.read.parquet(f"{data_dir}/odd/pages.parquet")
+    found = {tuple(r) for r in rendered_pages(pages).select("page_id", "text").collect()}
+    assert found == {(r.page_id, visible_text(r.html)) for r in pages.collect()}
+    assert rendered_pages(pages.limit(0)).collect() == []
