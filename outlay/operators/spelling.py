@@ -42,12 +42,19 @@ def conform_card_text(cards: DataFrame, merchants: DataFrame, departments: tuple
     are several. What is unknown then, nulls included, stays as it came, so
     doing it again changes nothing. ``merchants`` has merchant and category.
 
-    Each lookup is joined on the folded text. Spark broadcasts it if it is
-    small, and else splits merchants with many rows.
+    Each lookup is joined on the folded text. Spark broadcasts merchants if
+    they are few, and else splits those with many rows. Categories and
+    departments are always few and hold many rows each, so they are broadcast
+    and rows are never dealt by them.
     """
-    listed = cards.sparkSession.createDataFrame([(d,) for d in departments], "department string")
-    steps = [("merchant", merchants, "merchant_known"), ("category", merchants, None), ("department", listed, None)]
-    respelt = reduce(lambda rows, s: _conform(rows, s[0], spellings(s[1], s[0]), s[2]), steps, cards)
+    listed = F.array(*[F.lit(d) for d in departments]).cast("array<string>")
+    listed = cards.sparkSession.range(1).select(F.explode(listed).alias("department"))
+    known = [
+        ("merchant", spellings(merchants, "merchant"), "merchant_known"),
+        ("category", F.broadcast(spellings(merchants, "category")), None),
+        ("department", F.broadcast(spellings(listed, "department")), None),
+    ]
+    respelt = reduce(lambda rows, step: _conform(rows, *step), known, cards)
     return respelt.select(*cards.columns, "merchant_known")
 
 
