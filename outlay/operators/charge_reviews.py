@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from outlay.functions.dates import month_start
 from outlay.operators.ingest import keep_latest_delivery
 from outlay.operators.running import with_running_total
+from outlay.sources.workspace import stored_lookup
 
 ALIKE = ("company", "department", "merchant", "amount")
 
@@ -43,14 +44,15 @@ def misfiled_charges(cards: DataFrame) -> DataFrame:
 
     Rows without a category count as misfiled, but not towards the share. On a
     tie the smallest category is the usual one. ``cards`` should be stored, as
-    it is read twice.
+    it is read twice. The usual categories are stored before the join, so that
+    cards aren't dealt by merchant where these are few.
     """
     filed = cards.where("merchant IS NOT NULL AND category IS NOT NULL").groupBy("merchant", "category").agg(F.count(F.lit(1)).alias("n"))
     usual = filed.groupBy("merchant").agg(F.min(F.struct((-F.col("n")).alias("n"), "category")).alias("first"), F.sum("n").alias("n"))
     usual = usual.select(
         "merchant", F.col("first.category").alias("usual_category"), (-F.col("first.n") / F.col("n")).alias("usual_share")
     )
-    return cards.join(usual, "merchant").where(~F.col("category").eqNullSafe(F.col("usual_category"))).select(
+    return cards.join(stored_lookup(usual, "usual_categories"), "merchant").where(~F.col("category").eqNullSafe(F.col("usual_category"))).select(
         "transaction_id", "company", "department", "merchant", "amount", "date", "category", "usual_category", "usual_share"
     )
 

@@ -41,3 +41,10 @@ def _cards(spark, path):
 def test_cards_are_respelt_where_they_lie(spark, tmp_path):
     merchants = _stored(spark.createDataFrame([("Meals", "Acme")], "category string, merchant string"), f"{tmp_path}/merchants")
     assert "SortMergeJoin" not in _plan(conform_card_text(_cards(spark, tmp_path), merchants))
+
+
+def test_cards_meet_usual_categories_where_they_lie(spark, tmp_path, broadcast_limit):
+    broadcast_limit("20k")
+    found = misfiled_charges(_cards(spark, tmp_path))
+    assert "SortMergeJoin" not in _plan(found)
+    assert found.count() > 0
