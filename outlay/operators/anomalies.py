@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from outlay import schemas
 from outlay.functions.dates import day_name, is_weekend
 from outlay.functions.money import added_figures, cent_figures, mean_of_figures, std_of_figures
+from outlay.sources.workspace import stored_lookup
 
 DEFAULT_THRESHOLD = 3.0
 
@@ -56,15 +57,14 @@ def with_merchant_stats(ledger: DataFrame, stats: DataFrame | None = None) -> Da
     """Attach merchant_mean and merchant_std to every row (null for unknown merchants).
 
     The statistics are aggregated and joined back rather than computed with
-    a window, which would shuffle every row to one task per merchant. The
-    statistics table has one row per merchant; adaptive execution
-    broadcasts it when it is small.
+    a window, which would shuffle every row to one task per merchant. They
+    have one row per merchant and are stored before the join, so that Spark
+    broadcasts them when they are small and leaves the ledger where it is.
     """
     if stats is None:
         stats = merchant_stats(ledger)
-    return ledger.join(
-        stats.select("merchant", "merchant_mean", "merchant_std"), "merchant", "left"
-    ).select(*ledger.columns, "merchant_mean", "merchant_std")
+    baselines = stored_lookup(stats.select("merchant", "merchant_mean", "merchant_std"), "merchant_baselines")
+    return ledger.join(baselines, "merchant", "left").select(*ledger.columns, "merchant_mean", "merchant_std")
 
 
 def amount_z_score(df: DataFrame) -> DataFrame:

@@ -48,3 +48,10 @@ def test_cards_meet_usual_categories_where_they_lie(spark, tmp_path, broadcast_l
     found = misfiled_charges(_cards(spark, tmp_path))
     assert "SortMergeJoin" not in _plan(found)
     assert found.count() > 0
+
+
+def test_ledger_meets_merchant_baselines_where_it_lies(spark, tmp_path, broadcast_limit):
+    broadcast_limit("20k")
+    enriched = enrich_ledger(_cards(spark, tmp_path))
+    assert "SortMergeJoin" not in _plan(enriched)
+    assert enriched.where("merchant_mean is not null").count() == 5000
