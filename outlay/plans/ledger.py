@@ -62,7 +62,12 @@ def read_spend_rollup(spark: SparkSession, rollup_path: str) -> DataFrame:
 
 def export_enriched_ledger(ledger: DataFrame, export_path: str, threshold: float = 3.0) -> int:
     """Enrich the ledger and replace the CSV export at ``export_path``."""
-    return export_csv(enrich_ledger(ledger, threshold), export_path)
+    return export_enriched(enrich_ledger(ledger, threshold), export_path)
+
+
+def export_enriched(enriched: DataFrame, export_path: str) -> int:
+    """Replace the CSV export of an enriched ledger; gzipped, as plain text takes several times the ledger's own size."""
+    return export_csv(enriched, export_path, compression="gzip")
 
 
 def read_enriched_export(spark: SparkSession, export_path: str) -> DataFrame:

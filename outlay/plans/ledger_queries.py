@@ -14,6 +14,7 @@ from outlay.operators import anomalies, ledger, reports, sampling
 from outlay.plans import inputs
 from outlay.plans.ledger import (
     add_to_merchant_figures,
+    export_enriched,
     publish_monthly_charges,
     read_enriched_export,
     read_merchant_stats,
@@ -24,7 +25,6 @@ from outlay.plans.ledger import (
 from outlay.plans.report_deliveries import deliver_months, load_latest_report
 from outlay.plans.sql_fragments import ISO_DATE, with_views
 from outlay.sources.files import latest_delivery_rows
-from outlay.sources.sinks import export_csv
 from outlay.sources.tables import read_source
 from outlay.sources.workspace import new_workspace
 
@@ -78,7 +78,7 @@ def ledger_assemble(spark: SparkSession, tables: str) -> DataFrame:
 def ledger_enrich(spark: SparkSession, tables: str) -> DataFrame:
     """Enrich the ledger, export it as CSV and return the export read back."""
     path = f"{new_workspace(spark, 'enriched')}/enriched_ledger_csv"
-    export_csv(inputs.enriched(spark, tables), path)
+    export_enriched(inputs.enriched(spark, tables), path)
     return read_enriched_export(spark, path)
 
 
@@ -100,8 +100,8 @@ def csv_export(spark: SparkSession, tables: str) -> DataFrame:
     """Export the enriched ledger twice to one path (the rerun replaces the first)."""
     path = f"{new_workspace(spark, 'export')}/enriched_ledger_csv"
     enriched = inputs.enriched(spark, tables)
-    export_csv(enriched, path)
-    export_csv(enriched, path)
+    export_enriched(enriched, path)
+    export_enriched(enriched, path)
     return read_enriched_export(spark, path)
 
 

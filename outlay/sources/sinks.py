@@ -139,9 +139,13 @@ def path_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
         return False
 
 
-def export_csv(df: DataFrame, path: str) -> int:
+def export_csv(df: DataFrame, path: str, compression: str = "none") -> int:
     """Replace ``path`` with a CSV export: one header line, dates as yyyy-MM-dd,
-    empty fields for nulls and quoting for text with separators or line breaks."""
+    empty fields for nulls and quoting for text with separators or line breaks.
+
+    With ``compression`` "gzip" the part files end in ``.csv.gz``; ``read_csv``
+    and other CSV readers take them as they are.
+    """
     counted, observation = count_rows_of(df)
     (
         counted.write.mode("overwrite")
@@ -152,6 +156,7 @@ def export_csv(df: DataFrame, path: str) -> int:
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("compression", compression)
         .csv(path)
     )
     return int(observation.get.get("rows", 0))

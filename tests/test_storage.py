@@ -18,6 +18,7 @@ from outlay.plans.ingest import (
     read_quarantine,
     upsert_bronze_by_id,
 )
+from outlay.plans.ledger import export_enriched, read_enriched_export
 from outlay.plans.nightly import nightly_experiment_refresh
 from outlay.sources import files, sinks, tables
 from outlay.streaming import card_stream
@@ -49,6 +50,18 @@ def test_csv_round_trip_keeps_awkward_text(spark):
     assert sorted(back, key=lambda r: r.date) == sorted(df.collect(), key=lambda r: r.date)
 
 
+def test_enriched_export_is_gzipped_and_reads_back(spark):
+    # Made-up merchants with separators, quotes and line breaks.
+    merchants = [f' a, "b"\n\r\n{i} ' for i in range(50)]
+    rows = [tuple({"merchant": m, "month": 2}.get(c) for c in schemas.ENRICHED_COLUMNS) for m in merchants]
+    path = os.path.join(_scratch(), "export")
+    for _ in range(2):
+        assert export_enriched(spark.createDataFrame(rows, schemas.ENRICHED_LEDGER), path) == 50
+    parts = [name for name in os.listdir(path) if name.startswith("part-")]
+    assert parts and all(name.endswith(".csv.gz") for name in parts)
+    assert sorted(map(str, read_enriched_export(spark, path).collect())) == sorted(map(str, spark.createDataFrame(rows, schemas.ENRICHED_LEDGER).collect()))
+
+
 def test_latest_csv_file_by_name(spark):
     folder = _scratch()
     for name in ("x_9.csv", "x_10.csv", "z.txt"):
