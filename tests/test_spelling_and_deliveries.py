@@ -69,6 +69,14 @@ def test_each_month_is_one_delivery_and_the_newest_is_loaded(spark, tmp_path):
     assert [r.transaction_id for r in load_latest_report(spark, folder).collect()] == ["5"]
 
 
+def test_deliveries_are_gzipped_parts(spark, tmp_path):
+    rows = spark.createDataFrame([_row(i, f"2025-0{1 + i % 2}-01") for i in range(20)], schemas.ENRICHED_LEDGER)
+    for name in deliver_months(rows, f"{tmp_path}/deliveries"):
+        parts = [part for part in os.listdir(tmp_path / "deliveries" / name) if part.startswith("part-")]
+        assert parts and all(part.endswith(".csv.gz") for part in parts)
+    assert load_latest_report(spark, f"{tmp_path}/deliveries").count() == 10
+
+
 def test_enriched_ledger_reads_each_input_once(spark, data_dir):
     plan = inputs.enriched(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().toString()
     assert "card_txns" not in plan and "ledger_corrections" not in plan
