@@ -25,7 +25,8 @@ def repeated_charges(ledger: DataFrame, max_days: int = 3) -> DataFrame:
     have few different days. Only the repeats found that way are numbered,
     across tasks where there are many.
     """
-    charges = ledger.where("merchant IS NOT NULL AND date IS NOT NULL AND amount > 0").withColumn("_alike", F.struct(*ALIKE))
+    wanted = ledger.where("merchant IS NOT NULL AND date IS NOT NULL AND amount > 0")
+    charges = wanted.select("transaction_id", "date", "type", F.struct(*ALIKE).alias("_alike"))
     days = charges.groupBy("_alike", "date").agg(F.count(F.lit(1)).alias("_charges"), F.min("transaction_id").alias("_least"))
     by_day = Window.partitionBy("_alike").orderBy("date")
     begins = F.coalesce(F.date_diff("date", F.lag("date").over(by_day)) > max_days, F.lit(True))
@@ -33,7 +34,8 @@ def repeated_charges(ledger: DataFrame, max_days: int = 3) -> DataFrame:
         "first_transaction_id", F.last(F.when(F.col("_begins"), F.col("_least")), ignorenulls=True).over(by_day)
     )
     repeats = chained.where("_charges > 1 OR NOT _begins").select("_alike", "date", "first_transaction_id")
-    found = charges.join(repeats, ["_alike", "date"]).where("transaction_id <> first_transaction_id").withColumn("_one", F.lit(1))
+    found = charges.join(repeats, ["_alike", "date"]).where("transaction_id <> first_transaction_id")
+    found = found.select("transaction_id", "first_transaction_id", "_alike.*", "date", "type", F.lit(1).alias("_one"))
     return with_running_total(found, ["first_transaction_id"], ["date", "transaction_id"], "_one").select(
         "transaction_id", "first_transaction_id", (F.col("line_no") + 1).alias("copy_no"), *ALIKE, "date", "type"
     )

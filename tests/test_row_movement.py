@@ -55,3 +55,13 @@ def test_ledger_meets_merchant_baselines_where_it_lies(spark, tmp_path, broadcas
     enriched = enrich_ledger(_cards(spark, tmp_path))
     assert "SortMergeJoin" not in _plan(enriched)
     assert enriched.where("merchant_mean is not null").count() == 5000
+
+
+def test_latest_deliveries_are_shuffled_once_before_corrections(spark, data_dir, monkeypatch, broadcast_limit):
+    broadcast_limit("-1")
+    plans = []
+    write = inputs.write_ledger
+    monkeypatch.setattr(inputs, "write_ledger", lambda rows, path: plans.append(_plan(rows)) or write(rows, path))
+    inputs.stored_single_ledger(spark, os.path.join(data_dir, "sf0.001"))
+    # One for the deliveries and one for the corrections.
+    assert plans[0].count("Exchange hashpartitioning(transaction_id") == 2
