@@ -99,6 +99,12 @@ def batch_rows(batches: DataFrame) -> DataFrame:
     )
 
 
+def newest_first() -> Column:
+    """Order key of a delivery: smaller for later load times, greatest without one."""
+    since = F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), F.col("ingested_at"))
+    return F.coalesce(-since, F.lit(LATEST_LAST))
+
+
 def keep_latest_delivery(rows: DataFrame, *also: str) -> DataFrame:
     """One row per transaction_id: the latest ingested_at, then the smallest of the
     remaining columns in schema order, nulls first.
@@ -107,17 +113,13 @@ def keep_latest_delivery(rows: DataFrame, *also: str) -> DataFrame:
     batches, in any order or twice gives the same table. It is an aggregate
     (the least struct of an order key and the row) with partial combining, so
     many deliveries of one id never meet in one task. ``also`` names columns
-    that depend on the id and are kept.
+    that depend on the id and are kept; the rows of each task come in their order.
     """
     rest = [c for c in schemas.BRONZE_COLUMNS if c not in ("transaction_id", "ingested_at")]
-    newest_first = F.coalesce(
-        -F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), F.col("ingested_at")),
-        F.lit(LATEST_LAST),
-    )
     ranked = F.struct(
-        newest_first.alias("_order"), *[F.col(c) for c in rest], F.col("ingested_at")
+        newest_first().alias("_order"), *[F.col(c) for c in rest], F.col("ingested_at")
     )
-    picked = rows.groupBy("transaction_id", *also).agg(F.min(ranked).alias("_pick"))
+    picked = rows.groupBy(*also, "transaction_id").agg(F.min(ranked).alias("_pick"))
     return picked.select(
         *[F.col(c) if c == "transaction_id" else F.col(f"_pick.{c}").alias(c) for c in schemas.BRONZE_COLUMNS],
         *also,

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from outlay import schemas
-from outlay.operators.ingest import batch_rows, bronze_rows, keep_latest_delivery, quarantine_rows, recoverable_date
+from outlay.operators.ingest import (
+    batch_rows,
+    bronze_rows,
+    keep_latest_delivery,
+    newest_first,
+    quarantine_rows,
+    recoverable_date,
+)
 from outlay.operators.spelling import conform_card_text, unknown_merchants
 from outlay.sources.sinks import path_exists, write_path
 
@@ -19,6 +26,8 @@ CONFORMED = StructType(schemas.BRONZE.fields + [StructField("merchant_known", Bo
 # The bronze-by-id table lies in hash buckets of transaction_id.
 BUCKET_COLUMN = "id_bucket"
 BY_ID_ON_DISK = StructType(schemas.BRONZE.fields + [StructField(BUCKET_COLUMN, StringType(), True)])
+# A merge deals the rows of each bucket into this many parts, again by id.
+PART_COLUMN, PARTS = "id_part", 4
 # Marks the bronze partitions of rows that came from a load's quarantine.
 RECOVERED = "-recovered"
 QUARANTINE_ON_DISK = StructType(
@@ -122,10 +131,9 @@ def read_conformed(spark: SparkSession, conformed_path: str) -> DataFrame:
     return spark.read.schema(CONFORMED).parquet(conformed_path)
 
 
-def _bucketed(rows: DataFrame, buckets: int) -> DataFrame:
-    """Rows with the bucket of their id: its number and the number of all buckets."""
-    number = F.pmod(F.xxhash64("transaction_id"), F.lit(buckets))
-    return rows.withColumn(BUCKET_COLUMN, F.format_string(f"%05d-of-{buckets:05d}", number))
+def _bucket(id_hash: Column, buckets: int) -> Column:
+    """The bucket of an id: its number and the number of all buckets."""
+    return F.format_string(f"%05d-of-{buckets:05d}", F.pmod(id_hash, F.lit(buckets)))
 
 
 def _by_id(spark: SparkSession, table_path: str) -> DataFrame:
@@ -139,6 +147,36 @@ def read_bronze_by_id(spark: SparkSession, table_path: str) -> DataFrame:
     return _by_id(spark, table_path).select(*schemas.BRONZE_COLUMNS)
 
 
+def _changed_buckets(stored: DataFrame, incoming: DataFrame, buckets: int) -> list[str]:
+    """Buckets to which a load brings a new id or a delivery that may replace the stored one.
+
+    Only hashes of the ids and rows are shuffled, with the load times. Of two
+    deliveries loaded at the same time the hashes don't tell which one is kept,
+    so a different one counts as a change.
+    """
+    rest = [c for c in schemas.BRONZE_COLUMNS if c not in ("transaction_id", "ingested_at")]
+    # Hashes skip nulls, so where they stand is hashed as well.
+    content = F.xxhash64(*[part for c in rest for part in (F.col(c), F.col(c).isNull())])
+    ids = [F.xxhash64("transaction_id").alias("id_hash"), F.hash("transaction_id").alias("id_check")]
+    order = newest_first().alias("at")
+    known = stored.select(*ids, F.struct(order, content.alias("row")).alias("kept"))
+    # The least and the greatest hash among the load's latest deliveries of an id.
+    new = incoming.select(
+        *ids,
+        F.struct(order, content.alias("row")).alias("least"),
+        F.struct(order, F.bitwise_not(content).alias("row")).alias("greatest"),
+    )
+    per_id = (
+        new.unionByName(known, allowMissingColumns=True)
+        .groupBy("id_hash", "id_check")
+        .agg(*[F.min(c).alias(c) for c in ("least", "greatest", "kept")])
+    )
+    same = (F.col("least") == F.col("kept")) & (F.bitwise_not("greatest.row") == F.col("kept.row"))
+    settled = F.col("kept").isNotNull() & ((F.col("least.at") > F.col("kept.at")) | same)
+    changed = per_id.where(F.col("least").isNotNull() & ~settled)
+    return [r[0] for r in changed.select(_bucket(F.col("id_hash"), buckets)).distinct().collect()]
+
+
 def upsert_bronze_by_id(
     spark: SparkSession, incoming_raw: DataFrame, table_path: str, quarantine_path: str, load_id: str, buckets: int = 64
 ) -> int:
@@ -149,8 +187,8 @@ def upsert_bronze_by_id(
     nothing is deleted. Invalid rows are quarantined under the load id.
 
     The table lies in hash buckets of the id, ``buckets`` of them if the load
-    is its first. Only buckets that get a row are read and replaced, so a small
-    load leaves most files untouched. Spark replaces buckets one by one once
+    is its first. Only buckets whose rows may change are replaced, so a small
+    load leaves most files untouched and a repeated one all of them. Spark replaces buckets one by one once
     all new files are written, so a load that fails before leaves the table as
     it was. If the driver is lost at that very moment, the rows of the bucket
     in hand are still in the table's ``.spark-staging`` folder.
@@ -164,8 +202,21 @@ def upsert_bronze_by_id(
     )
     stored = _by_id(spark, table_path)
     some = stored.select(BUCKET_COLUMN).first()
-    incoming = _bucketed(bronze_rows(incoming_raw), int(some[0][-5:]) if some else buckets)
-    touched = [r[0] for r in incoming.select(BUCKET_COLUMN).distinct().collect()]
-    merged = keep_latest_delivery(stored.where(F.col(BUCKET_COLUMN).isin(touched)).unionByName(incoming), BUCKET_COLUMN)
-    write_path(merged, table_path, partition_by=[BUCKET_COLUMN], dynamic_partitions=True)
+    buckets = int(some[0][-5:]) if some else buckets
+    bucket = _bucket(F.xxhash64("transaction_id"), buckets).alias(BUCKET_COLUMN)
+    part = F.pmod(F.hash("transaction_id"), F.lit(PARTS)).alias(PART_COLUMN)
+    incoming = bronze_rows(incoming_raw).select("*", bucket)
+    if some:
+        changed = F.col(BUCKET_COLUMN).isin(_changed_buckets(stored, incoming, buckets))
+        stored, incoming = stored.where(changed), incoming.where(changed)
+    sizes = [r["count"] for r in incoming.groupBy(BUCKET_COLUMN, part).count().collect()]
+    if sizes:
+        rows = stored.unionByName(incoming).select("*", part)
+        # One shuffle does for merging and writing, unless a few ids have so many
+        # deliveries that these must be combined before they meet.
+        even = max(sizes) * buckets * PARTS <= 2 * sum(sizes)
+        if even:
+            rows = rows.repartition(BUCKET_COLUMN, PART_COLUMN)
+        merged = keep_latest_delivery(rows, BUCKET_COLUMN, PART_COLUMN).drop(PART_COLUMN)
+        write_path(merged, table_path, partition_by=[BUCKET_COLUMN], dynamic_partitions=True, gather=not even)
     return read_bronze_by_id(spark, table_path).count()

@@ -58,13 +58,15 @@ def write_path(
     partition_by: Sequence[str] | None = None,
     fmt: str = "parquet",
     dynamic_partitions: bool = False,
+    gather: bool = True,
 ) -> int:
     """Write ``df`` to a folder and return the number of rows the write stored.
 
     With ``dynamic_partitions`` an overwrite replaces only the partitions
-    present in ``df`` and leaves every other partition as it is.
+    present in ``df`` and leaves every other partition as it is. ``gather``
+    is for rows of one partition that lie in many tasks; it shuffles them.
     """
-    counted, observation = count_rows_of(_gathered(df, partition_by))
+    counted, observation = count_rows_of(_gathered(df, partition_by) if gather else df)
     writer = _writer(counted, mode, partition_by, fmt)
     if dynamic_partitions:
         writer = writer.option("partitionOverwriteMode", "dynamic")

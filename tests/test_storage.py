@@ -170,6 +170,32 @@ def test_a_small_merge_rewrites_few_files(spark, tmp_path):
     assert kept["5"] == 3 and kept["2000"] == 3 and kept["6"] == 2
 
 
+def test_a_merge_that_changes_nothing_rewrites_nothing(spark, tmp_path):
+    def feed(ids: int, day: int, memo: str | None, id_sql: str = "cast(id as string)"):
+        # Made-up card rows; only the load time and a few columns matter.
+        values = {"transaction_id": id_sql, "amount": "1.5D", "date": "'2025-01-01'", "ingested_at": f"timestamp_ntz'2025-01-0{day}'"}
+        rows = spark.range(ids).select("*", F.lit(memo).alias("memo"))
+        return rows.select(*[
+            F.expr("memo" if f.name == "memo" else values.get(f.name, "null")).cast(f.dataType).alias(f.name) for f in schemas.CARD_TXNS.fields
+        ])
+
+    table, bad = f"{tmp_path}/by_id", f"{tmp_path}/quarantine"
+    files = lambda: {str(p) for p in (tmp_path / "by_id").rglob("*.parquet")}
+    memos = lambda: {(r.memo, r["count"]) for r in read_bronze_by_id(spark, table).groupBy("memo").count().collect()}
+    merge = lambda rows: upsert_bronze_by_id(spark, rows, table, bad, "load", buckets=4)
+    assert merge(feed(4000, 2, "b")) == 4000
+    first = files()
+    for unchanged in (feed(4000, 2, "b"), feed(4000, 1, "a"), feed(9, 2, "b").union(feed(9, 1, "c"))):
+        assert merge(unchanged) == 4000 and files() == first
+    # Of deliveries loaded at the same time the smaller stays, nulls first.
+    assert merge(feed(2000, 2, "a").union(feed(4000, 2, "c")).union(feed(3000, 2, "b"))) == 4000
+    assert memos() == {("a", 2000), ("b", 2000)}
+    assert merge(feed(1000, 2, None)) == 4000 and memos() == {(None, 1000), ("a", 1000), ("b", 2000)}
+    # Many deliveries without an id count as one transaction.
+    assert merge(feed(5000, 3, "d", "if(id < 4500, null, cast(id as string))")) == 4501
+    assert memos() == {(None, 1000), ("a", 1000), ("b", 2000), ("d", 501)}
+
+
 @pytest.mark.parametrize("partition_by", [None, ["day"]])
 def test_a_failed_overwrite_leaves_the_old_table(spark, partition_by):
     root = _scratch()
