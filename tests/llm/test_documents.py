@@ -9,6 +9,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from outlay.llm.language_id import UNKNOWN, identify_languages, train_language_m
 from outlay.llm.license_scan import license_blocks
 from outlay.llm.line_runs import without_repeated_lines
 from outlay.llm.near_duplicates import near_duplicate_groups
-from outlay.llm.packing import packed_pieces, tokenized_pieces
+from outlay.llm.packing import packed_pieces, token_bytes, tokenized_pieces
 from outlay.llm.repeated_text import without_repeated_text
 from outlay.llm.secret_scan import SYMBOLS, secret_spans
 from tests.llm.conftest import frame
@@ -254,6 +255,22 @@ def test_every_letter_of_a_long_run_counts_for_its_language(spark):
     assert found.lang_pred == "b" and found.score > 0.8
 
 
+def test_words_encoded_by_parts_give_the_tokenizer_s_ids():
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer = Tokenizer.from_file(path)
+    texts = [
+        "İ. İ!", "Straße. ÀÉÞ, ÿñ! Ø%", "e\u0301a. ŒUVRE. µm. ª.", "ΑΣ. Σ!", "don't stop!! a.b. 4,5 %#", "x y\tz\r\n\n", "", None,
+        "日本語。テスト. สวัสดี! नमस्ते.", "[CLS] <S> $$x$$",
+    ]
+    exact = [np.array(tokenizer.encode(text or "", add_special_tokens=False).ids, dtype="<u4").tobytes() for text in texts]
+    assert token_bytes(pa.array(texts), path) == exact
+    assert token_bytes(pa.array(texts)[3:7], path) == exact[3:7]
+    assert token_bytes(pa.array([None, ""], pa.string()), path) == [b"", b""]
+
+
 def test_packing_keeps_every_token(spark, odd_texts):
     from tokenizers import Tokenizer
 
