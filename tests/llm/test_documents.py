@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -271,6 +273,26 @@ def test_words_encoded_by_parts_give_the_tokenizer_s_ids():
     assert token_bytes(pa.array([None, ""], pa.string()), path) == [b"", b""]
 
 
+def test_tokenizing_leaves_no_words_behind_in_its_worker(spark, monkeypatch):
+    import pyarrow as pa
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER)
+    docs = frame(spark, ["x"])
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda self, task, schema: task)
+    task = tokenized_pieces(docs, path)
+    # Made-up words, so that none is known from elsewhere.
+    batches = [pa.RecordBatch.from_pydict({"doc_id": [k], "text": [" ".join(f"w{k}q{i}" for i in range(20_000))]}) for k in range(3)]
+    assert len(list(task(iter(batches[:1])))) == 1
+    gc.collect()
+    tracemalloc.start()
+    try:
+        assert len(list(task(iter(batches[1:])))) == 2
+        gc.collect()
+        assert tracemalloc.get_traced_memory()[0] < 1 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_packing_keeps_every_token(spark, odd_texts):
     from tokenizers import Tokenizer
 
